@@ -38,8 +38,16 @@ def scan_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+_LOG_KNOWN = {"record_id", "measurement_date", "station_code", "item_code", "instrument_status", "remarks",
+              "received_at"}
+
+
 def scan_instrument_log(raw: DataFrame) -> DataFrame:
-    """Parse the instrument log: time, station, item and status become typed; padding is ignored."""
+    """Parse the instrument log: time, station, item and status become typed; padding is ignored.
+
+    Columns beyond the known log columns pass through after the canonical ones.
+    """
+    extra = [c for c in raw.columns if c not in _LOG_KNOWN]
     return raw.select(
         F.col("record_id"),
         parse_timestamp("measurement_date").alias("ts"),
@@ -48,6 +56,7 @@ def scan_instrument_log(raw: DataFrame) -> DataFrame:
         parse_code("instrument_status").alias("status"),
         F.col("remarks"),
         F.col("received_at"),
+        *[F.col(c) for c in extra],
     )
 
 
