@@ -292,3 +292,17 @@ SELECT pollutant, station_code, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts
        band, count(*) AS n
 FROM ({BAND_LABELS_SQL}) GROUP BY 1, 2, 3, 4, 5
 """
+
+_ON_TIME = "received_at <= ts + INTERVAL 48 HOUR"
+
+STREAM_HOURLY_STATION_MEANS_SQL = f"""
+SELECT pollutant, station_code, date_trunc('hour', ts) AS hour_ts, avg(value) AS mean, count(*) AS n FROM (
+  SELECT r.record_id, r.station_code, r.ts, p.pollutant, {_VALUE_CASE} AS value
+  FROM (SELECT * FROM ({CLEAN_READINGS_SQL}) WHERE {_ON_TIME}) r
+  JOIN (SELECT * FROM ({CLEAN_INSTRUMENT_LOG_SQL}) WHERE {_ON_TIME}) l
+    ON r.station_code = l.station_code AND r.ts = l.ts AND l.status = 0
+  JOIN (SELECT item_name AS pollutant, item_code FROM ({POLLUTANT_CODES_SQL})
+        WHERE item_name IN ({', '.join(repr(v) for v in _NAMES.values())})) p ON l.item_code = p.item_code
+  WHERE {_VALUE_CASE} IS NOT NULL)
+GROUP BY 1, 2, 3
+"""

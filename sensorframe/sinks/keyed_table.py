@@ -65,10 +65,29 @@ def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, keys: l
     if existing is not None:
         held = existing.where(F.col(DELIVERY) != delivery_id).select(*keys)
         new = new.join(held, keys, "left_anti")
-    new.write.mode("overwrite").parquet(f"{table}/{DELIVERY}={delivery_id}")
+    write_partition(new, table, delivery_id)
     return True
 
 
+def write_partition(df: DataFrame, table: str, delivery_id: int) -> None:
+    """Write (or rewrite an unfinished) partition ``delivery_id`` of ``table``."""
+    df.write.mode("overwrite").parquet(f"{table}/{DELIVERY}={delivery_id}")
+
+
+def read_partition(spark: SparkSession, table: str, delivery_id: int) -> DataFrame:
+    """The rows one delivery inserted."""
+    return spark.read.option("basePath", table).parquet(f"{table}/{DELIVERY}={delivery_id}").drop(DELIVERY)
+
+
+def rows_before(spark: SparkSession, table: str, delivery_id: int, inclusive: bool = False) -> DataFrame | None:
+    """Rows inserted by deliveries before ``delivery_id`` (or up to it), None when there are none."""
+    existing = read_table(spark, table)
+    if existing is None:
+        return None
+    cond = F.col(DELIVERY) <= delivery_id if inclusive else F.col(DELIVERY) < delivery_id
+    return existing.where(cond).drop(DELIVERY)
+
+
 def merge_backlog(spark: SparkSession, table: str, deliveries: DataFrame, keys: list[str],
                   order: str = "record_id") -> None:
     """Merge many deliveries (rows tagged with ``delivery``) in one pass, as if merged in id order.
