@@ -31,6 +31,17 @@ def dedup_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["record_id"])
 
 
+def dedup_records_clustered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per ``record_id``, with the rows hash-partitioned on ``keys``.
+
+    Copies share every value, so deduplicating on ``keys`` plus ``record_id``
+    equals deduplicating on ``record_id``; the aggregate reuses the
+    partitioning on ``keys``, and so does a following join or aggregate on
+    them. Each side of a join then crosses the network once instead of twice.
+    """
+    return df.repartition(*keys).dropDuplicates([*keys, "record_id"])
+
+
 def clean_readings(scanned: DataFrame) -> DataFrame:
     """Readings with a valid time and station, exact copies removed; missing values kept."""
     return dedup_records(drop_incomplete(scanned, ["ts", "station_code"]))
@@ -46,12 +57,14 @@ def clean_instrument_log(scanned: DataFrame) -> DataFrame:
     return dedup_records(drop_incomplete(scanned, ["ts", "station_code", "status"]))
 
 
-def normal_log_rows(scanned: DataFrame) -> DataFrame:
+def normal_log_rows(scanned: DataFrame, cluster_on: list[str] | None = None) -> DataFrame:
     """Clean log rows in status 0 with an item code, as ``(station_code, ts, item_code)``.
 
     Equal to ``clean_instrument_log(scanned).where(status == 0)`` restricted to
     rows with an item code, but filters before deduplicating so the shuffle only
     carries normal rows. Distinct records for one key stay distinct rows.
+    With ``cluster_on`` the result is hash-partitioned on those columns (see
+    :func:`dedup_records_clustered`).
     """
     ok = scanned.where(
         F.col("ts").isNotNull()
@@ -59,7 +72,14 @@ def normal_log_rows(scanned: DataFrame) -> DataFrame:
         & F.col("item_code").isNotNull()
         & (F.col("status") == 0)
     )
-    return dedup_records(ok.select("record_id", "station_code", "ts", "item_code")).drop("record_id")
+    rows = ok.select("record_id", "station_code", "ts", "item_code")
+    deduped = dedup_records_clustered(rows, cluster_on) if cluster_on else dedup_records(rows)
+    return deduped.drop("record_id")
+
+
+def readings_clustered(scanned: DataFrame, keys: list[str]) -> DataFrame:
+    """Clean readings hash-partitioned on ``keys``; the same rows as :func:`clean_readings`."""
+    return dedup_records_clustered(drop_incomplete(scanned, ["ts", "station_code"]), keys)
 
 
 def keep_first_per_key(valid: DataFrame) -> DataFrame:

@@ -93,10 +93,15 @@ class Inputs:
     def reading_codes(self, names: list[str] | None = None) -> DataFrame:
         return lookups.reading_pollutant_codes(self.pollutants, names)
 
-    # Valid readings.
+    # Valid readings: both sides are deduplicated while hash-partitioned on
+    # the join key, so each crosses the network once.
+    JOIN_KEY = ["station_code", "ts"]
+
     def valid(self, names: list[str] | None = None) -> DataFrame:
         """Valid readings of the named pollutants (all six by default)."""
-        return valid_readings_long(self.clean_readings, self.normal_log, self.reading_codes(names))
+        readings = cleaning.readings_clustered(self.readings, self.JOIN_KEY)
+        normal = cleaning.normal_log_rows(self.log, cluster_on=self.JOIN_KEY)
+        return valid_readings_long(readings, normal, self.reading_codes(names))
 
     @cached_property
     def valid_long(self) -> DataFrame:
