@@ -20,9 +20,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal or exponent numeral, optionally signed: 5, -1, 0.008, .5, 1e3, 2.5E-4.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# The patterns end in \z, not $: in Java regular expressions $ also matches
+# before a final line break, which would let "5\n" through.
+NUMERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Date and time with a space or T separator and optional seconds.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 _INT_MAX = 2147483647
 

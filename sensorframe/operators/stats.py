@@ -130,17 +130,22 @@ def top_station(log: DataFrame, predicate) -> DataFrame:
     return best.select(F.col("b.station_code").alias("station_code"), F.col("b.n").alias("n"))
 
 
+def station_fault_counts(log: DataFrame) -> DataFrame:
+    """Per station: log rows, abnormal (status 9) rows and not-normal (status not 0) rows."""
+    return log.groupBy("station_code").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("status") == 9).alias("n_abnormal"),
+        F.count_if(F.col("status") != 0).alias("n_not_normal"),
+    )
+
+
 def station_fault_ranking(log: DataFrame) -> DataFrame:
     """Per station: rows, abnormal rows, not-normal rows and dense ranks by both fault counts.
 
     The ranking window runs over one row per station after a map-side combined
     aggregate, so its single partition holds stations, never log rows.
     """
-    counts = log.groupBy("station_code").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("status") == 9).alias("n_abnormal"),
-        F.count_if(F.col("status") != 0).alias("n_not_normal"),
-    )
+    counts = station_fault_counts(log)
     return counts.select(
         "station_code", "n_rows", "n_abnormal", "n_not_normal",
         F.row_number().over(Window.orderBy(F.desc("n_abnormal"), "station_code")).alias("rank_abnormal"),

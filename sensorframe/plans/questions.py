@@ -210,47 +210,89 @@ def band_counts_by_station_month(spark: SparkSession, data_dir: str) -> DataFram
 def air_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q1-Q6 as one record.
 
-    The valid readings of the four pollutants the questions use are joined
-    once and checkpointed into the shared folder, so the four answers that
-    read them scan the facts once and survive executor loss.
+    The valid readings of the four question pollutants are reduced in one
+    aggregate pass to the small groups each answer needs (station-days for Q1,
+    seasons for Q2, hours for Q3, bands for Q6), and the log to one count row
+    per station for Q4 and Q5. Only those grouped tables are checkpointed into
+    the shared folder, so every answer reads them without rescanning the facts.
     """
     from sensorframe.session import ensure_checkpoint_dir
 
     inputs = Inputs(spark, data_dir)
     ensure_checkpoint_dir(spark)
-    valid = inputs.valid([Q1_POLLUTANT, Q2_POLLUTANT, Q3_POLLUTANT, Q6_POLLUTANT]).checkpoint()
-    clean_log = inputs.clean_log.select("station_code", "status").checkpoint()
-    return report_from(spark, valid, clean_log, inputs.thresholds)
+    valid = inputs.valid([Q1_POLLUTANT, Q2_POLLUTANT, Q3_POLLUTANT, Q6_POLLUTANT])
+    groups = question_groups(valid, inputs.thresholds).checkpoint()
+    faults = stats.station_fault_counts(inputs.clean_log).checkpoint()
+    return report_from(spark, groups, faults)
 
 
-def report_from(spark: SparkSession, valid: DataFrame, clean_log: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Assemble the one-row report from valid readings, the clean log and the limits.
+def question_groups(valid: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per question, the groups its answer aggregates, with exact means, deviations and counts."""
+    from sensorframe.functions.calendar import calendar_day, season
+    from sensorframe.functions.numeric import exact_mean
+    from sensorframe.operators.valid import band_of
+
+    limits = thresholds.where(F.col("item_name") == Q6_POLLUTANT).select(
+        F.col("item_name").alias("pollutant"), "good", "normal", "bad"
+    )
+    p = F.col("pollutant")
+    wanted = valid.where(
+        p.isin(Q1_POLLUTANT, Q3_POLLUTANT, Q6_POLLUTANT) | ((p == Q2_POLLUTANT) & (F.col("station_code") == Q2_STATION))
+    ).join(F.broadcast(limits), "pollutant", "left")
+    keyed = wanted.select(
+        "pollutant", "value",
+        F.when(p == Q1_POLLUTANT, F.col("station_code")).alias("station_code"),
+        F.when(p == Q1_POLLUTANT, calendar_day("ts")).alias("day"),
+        F.when(p == Q2_POLLUTANT, season(F.month("ts"))).alias("season"),
+        F.when(p == Q3_POLLUTANT, F.hour("ts")).alias("hour"),
+        F.when(p == Q6_POLLUTANT, band_of()).alias("band"),
+    ).where((p != Q6_POLLUTANT) | F.col("good").isNotNull())
+    return keyed.groupBy("pollutant", "station_code", "day", "season", "hour", "band").agg(
+        exact_mean(F.col("value")).alias("mean"), F.stddev_samp("value").alias("sd"), F.count(F.lit(1)).alias("n")
+    )
+
+
+def report_from(spark: SparkSession, groups: DataFrame, faults: DataFrame) -> DataFrame:
+    """Assemble the one-row report from :func:`question_groups` and per-station fault counts.
 
     Each answer is a one-row frame; they are stacked with a union and folded
     into one row by a global aggregate, so no join between them is needed.
     """
-    q1 = stats.mean_of_daily_means(valid, Q1_POLLUTANT).select(F.col("q1"))
-    q2 = stats.station_seasonal_means(spark, valid, Q2_POLLUTANT, Q2_STATION).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("season", "co_mean")))).alias("q2")
+    from sensorframe.functions.numeric import round_mean_half_even
+
+    p = F.col("pollutant")
+    q1 = groups.where(p == Q1_POLLUTANT).agg(
+        F.coalesce(round_mean_half_even(F.avg("mean"), 5), F.lit(0.0)).alias("q1")
+    )
+    seasons = groups.where(p == Q2_POLLUTANT).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("season", round_mean_half_even(F.col("mean"), 5))))).alias("m")
+    )
+    zeros = F.create_map(*[x for k in ["1", "2", "3", "4"] for x in (F.lit(k), F.lit(0.0))])
+    q2 = seasons.select(F.when(F.cardinality("m") > 0, F.col("m")).otherwise(zeros).alias("q2"))
+    q3 = groups.where((p == Q3_POLLUTANT) & F.col("sd").isNotNull()).agg(
+        F.coalesce(F.max_by("hour", F.struct(F.col("sd"), -F.col("hour"))), F.lit(0)).alias("q3")
     )
-    q3 = stats.most_variable_hour(valid, Q3_POLLUTANT).select(F.col("hour").alias("q3"))
-    q4 = stats.top_station(clean_log, F.col("status") == 9).select(F.col("station_code").alias("q4"))
-    q5 = stats.top_station(clean_log, F.col("status") != 0).select(F.col("station_code").alias("q5"))
-    q6 = stats.band_counts(valid, thresholds, Q6_POLLUTANT).agg(
-        F.map_from_entries(F.collect_list(F.struct("band", "n"))).alias("q6")
+    q6 = groups.where(p == Q6_POLLUTANT).agg(F.map_from_entries(F.collect_list(F.struct("band", "n"))).alias("q6"))
+    q45 = faults.agg(
+        F.max_by("station_code", F.struct(F.col("n_abnormal"), -F.col("station_code"))).alias("q4"),
+        F.max_by("station_code", F.struct(F.col("n_not_normal"), -F.col("station_code"))).alias("q5"),
+        F.max("n_abnormal").alias("n4"), F.max("n_not_normal").alias("n5"),
+    ).select(
+        F.when(F.col("n4") > 0, F.col("q4")).alias("q4"), F.when(F.col("n5") > 0, F.col("q5")).alias("q5")
     )
-    parts = [q1, q2, q3, q4, q5, q6]
     names = ["q1", "q2", "q3", "q4", "q5", "q6"]
     types = {"q1": "double", "q2": "map<string,double>", "q3": "int", "q4": "int", "q5": "int",
              "q6": "map<string,bigint>"}
     stacked = None
-    for part, name in zip(parts, names):
-        row = part.select(*[(F.col(name) if n == name else F.lit(None)).cast(types[n]).alias(n) for n in names])
+    for part, cols in [(q1, ["q1"]), (q2, ["q2"]), (q3, ["q3"]), (q45, ["q4", "q5"]), (q6, ["q6"])]:
+        row = part.select(*[(F.col(n) if n in cols else F.lit(None)).cast(types[n]).alias(n) for n in names])
         stacked = row if stacked is None else stacked.unionByName(row)
-    return stacked.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names]).select(
+    folded = stacked.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
+    return folded.select(
         "q1", "q2", "q3", "q4", "q5",
         F.map_from_arrays(
-            F.array(*[F.lit(b) for b in BANDS]), F.array(*[F.col("q6")[b] for b in BANDS])
+            F.array(*[F.lit(b) for b in BANDS]),
+            F.array(*[F.coalesce(F.col("q6")[b], F.lit(0).cast("long")) for b in BANDS]),
         ).alias("q6"),
     )
 

@@ -14,8 +14,9 @@ def _one(spark, expr, values, typ="string"):
 
 
 def test_numbers(spark):
-    got = _one(spark, parse_number, [" 5 ", "1e3", "209.0", "-1", "\t0.5", "1d", "NaN", "abc", "", "--", "n/a", "<LOD", None])
-    assert got == [5.0, 1000.0, 209.0, -1.0, 0.5, None, None, None, None, None, None, None, None]
+    got = _one(spark, parse_number, [" 5 ", "1e3", "209.0", "-1", "\t0.5", "1d", "NaN", "abc", "", "--", "n/a", "<LOD", None,
+                                     "5\n", "Infinity", "+.5", "1.e5"])
+    assert got == [5.0, 1000.0, 209.0, -1.0, 0.5, None, None, None, None, None, None, None, None, None, None, 0.5, 100000.0]
 
 
 def test_codes(spark):
@@ -27,10 +28,11 @@ def test_timestamps(spark):
     got = _one(spark, parse_timestamp, [
         "2023-01-01 10:15:30", "2023-01-01 10:15", "2023-01-01T10:15:30", " 2023-01-01 10:15 ",
         "2023-02-30 00:00:00", "0000-00-00 00:00:00", "31/12/2022 24:00", "", None, "2023-01-01 10:15:30.5",
+        "2023-01-01 10:15\n", "2023-1-01 10:15",
     ])
     assert got == [
         dt.datetime(2023, 1, 1, 10, 15, 30), dt.datetime(2023, 1, 1, 10, 15), dt.datetime(2023, 1, 1, 10, 15, 30),
-        dt.datetime(2023, 1, 1, 10, 15), None, None, None, None, None, None,
+        dt.datetime(2023, 1, 1, 10, 15), None, None, None, None, None, None, None, None,
     ]
 
 
