@@ -117,6 +117,18 @@ def anomaly_series_document(spark: SparkSession, data_dir: str, settings: Forest
     return series_by_station(rows, inputs.anomaly_jobs, "status")
 
 
+def write_anomaly_series(spark: SparkSession, data_dir: str, out_path: str, single_document: bool = False,
+                         settings: ForestSettings | None = None) -> None:
+    """Write the sparse anomaly series: JSON lines per station, or one target document for small job lists."""
+    from sensorframe.sinks import documents
+
+    series = anomaly_series_document(spark, data_dir, settings)
+    if single_document:
+        documents.write_target_document(series, out_path)
+    else:
+        documents.write_series_lines(series, out_path)
+
+
 def status_fit_forest(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> DataFrame:
     """Fit the forest, save it under the shared folder and describe it in one row."""
     from sensorframe.session import run_dir

@@ -136,6 +136,17 @@ def forecast_series_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_by_station(forecast_rows(inputs), inputs.forecast_jobs, "forecast")
 
 
+def write_forecast_series(spark: SparkSession, data_dir: str, out_path: str, single_document: bool = False) -> None:
+    """Write the forecast series: JSON lines per station, or one target document for small job lists."""
+    from sensorframe.sinks import documents
+
+    series = forecast_series_document(spark, data_dir)
+    if single_document:
+        documents.write_target_document(series, out_path)
+    else:
+        documents.write_series_lines(series, out_path)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Rolling monthly evaluation over ``year``: refit on earlier history, score the month.
 

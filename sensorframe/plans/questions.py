@@ -313,8 +313,10 @@ def document_of(report: DataFrame) -> DataFrame:
 
 def write_answers(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Answer the questions and write the document as one text file, replacing earlier output."""
+    from sensorframe.sinks.documents import write_text_document
+
     doc = answers_document(spark, data_dir)
-    doc.coalesce(1).write.mode("overwrite").text(out_path)
+    write_text_document(doc, out_path)
     return doc
 
 
