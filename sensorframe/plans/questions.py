@@ -206,6 +206,28 @@ def band_counts_by_station_month(spark: SparkSession, data_dir: str) -> DataFram
     return stats.band_counts_by_station_month(Inputs(spark, data_dir).band_labels)
 
 
+def station_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of a month's clock hours in which each station delivered at least one clean reading.
+
+    Distinct hours are counted exactly with a two-level aggregate: first per
+    (station, hour), which spreads even a hot station over many keys, then
+    per (station, month) on at most one row per hour.
+    """
+    from sensorframe.functions.calendar import floor_hour
+
+    clean = Inputs(spark, data_dir).clean_readings
+    per_hour = clean.groupBy("station_code", floor_hour("ts").alias("hour_ts")).agg(F.count(F.lit(1)).alias("rows"))
+    month = F.make_date(F.year("hour_ts"), F.month("hour_ts"), F.lit(1))
+    per_month = per_hour.groupBy("station_code", F.year("hour_ts").alias("year"), F.month("hour_ts").alias("month")).agg(
+        F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("hours_reported"), F.first(month).alias("first_day")
+    )
+    expected = (F.dayofmonth(F.last_day("first_day")) * 24).cast("long")
+    return per_month.select(
+        "station_code", "year", "month", "n_rows", "hours_reported", expected.alias("hours_in_month"),
+        (F.col("hours_reported") / expected).alias("completeness"),
+    )
+
+
 # The combined report.
 def air_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q1-Q6 as one record.

@@ -306,3 +306,11 @@ SELECT pollutant, station_code, date_trunc('hour', ts) AS hour_ts, avg(value) AS
   WHERE {_VALUE_CASE} IS NOT NULL)
 GROUP BY 1, 2, 3
 """
+
+STATION_MONTH_COMPLETENESS_SQL = f"""
+SELECT station_code, CAST(year(h) AS INTEGER) AS year, CAST(month(h) AS INTEGER) AS month, sum(rows) AS n_rows,
+       count(*) AS hours_reported, CAST(day(last_day(min(h))) * 24 AS BIGINT) AS hours_in_month,
+       count(*) / (day(last_day(min(h))) * 24) AS completeness
+FROM (SELECT station_code, date_trunc('hour', ts) AS h, count(*) AS rows FROM ({CLEAN_READINGS_SQL}) GROUP BY 1, 2)
+GROUP BY 1, 2, 3
+"""
