@@ -86,3 +86,64 @@ SELECT station_code, item_code, max(pollutant) AS pollutant, count(*) AS n,
        (count(*) FILTER (WHERE status <> 0)) / count(*) AS rate
 FROM ({CLEAN_INSTRUMENT_KEYED_SQL}) GROUP BY station_code, item_code
 """
+
+
+def _model_sql() -> str:
+    """Per-job coefficients of the minimum-norm standardised fit, written with DuckDB aggregates.
+
+    Same closed form as :mod:`sensorframe.operators.regression`: correlation
+    matrix R (zero rows for constant features), b = cov(x, y) / sd(x), and
+    the Cayley-Hamilton pseudo-inverse by rank.
+    """
+    xs = ["hour", "day_of_week", "month"]
+    pairs = [(0, 1), (0, 2), (1, 2)]
+    moments = ", ".join(
+        [f"avg({x}) AS mean{i}, var_pop({x}) AS var{i}, covar_pop({x}, y) AS cy{i}" for i, x in enumerate(xs)]
+        + [f"covar_pop({xs[i]}, {xs[j]}) AS c{i}{j}" for i, j in pairs]
+    )
+    sd = ", ".join(f"sqrt(greatest(var{i}, 0)) AS sd{i}" for i in range(3))
+    diag = [f"CASE WHEN sd{i} > 0 THEN 1.0 ELSE 0.0 END AS r{i}{i}" for i in range(3)]
+    off = [f"CASE WHEN sd{i} > 0 AND sd{j} > 0 THEN c{i}{j} / (sd{i} * sd{j}) ELSE 0.0 END AS r{i}{j}" for i, j in pairs]
+    bs = [f"CASE WHEN sd{i} > 0 THEN cy{i} / sd{i} ELSE 0.0 END AS b{i}" for i in range(3)]
+
+    def r(i, j):
+        return f"r{min(i, j)}{max(i, j)}"
+
+    rb = ", ".join(f"({' + '.join(f'{r(i, k)} * b{k}' for k in range(3))}) AS rb{i}" for i in range(3))
+    rrb = ", ".join(f"({' + '.join(f'{r(i, k)} * rb{k}' for k in range(3))}) AS rrb{i}" for i in range(3))
+    e1 = "r00 + r11 + r22"
+    e2 = "(r00 * r11 - r01 * r01) + (r00 * r22 - r02 * r02) + (r11 * r22 - r12 * r12)"
+    e3 = ("r00 * (r11 * r22 - r12 * r12) - r01 * (r01 * r22 - r12 * r02) + r02 * (r01 * r12 - r11 * r02)")
+    w = ", ".join(
+        f"CASE WHEN e3 > 1e-12 THEN (rrb{i} - e1 * rb{i} + e2 * b{i}) / e3 WHEN e2 > 1e-12 THEN (e1 * b{i} - rb{i}) / e2 "
+        f"WHEN e1 > 1e-12 THEN b{i} / e1 ELSE 0.0 END AS w{i}"
+        for i in range(3)
+    )
+    coef = ", ".join(f"CASE WHEN sd{i} > 0 THEN w{i} / sd{i} ELSE 0.0 END AS b_{x}" for i, x in enumerate(xs))
+    intercept = "mean_y - (" + " + ".join(f"b_{x} * mean{i}" for i, x in enumerate(xs)) + ")"
+    training = FORECAST_TRAINING_SET_SQL.replace(
+        "SELECT CAST(j.station_code AS INTEGER) AS station_code,", "SELECT CAST(j.station_code AS INTEGER) AS station_code, j.pollutant,"
+    )
+    return f"""
+SELECT station_code, pollutant, n, {intercept} AS intercept, b_hour, b_day_of_week, b_month FROM (
+ SELECT *, {coef} FROM (
+  SELECT *, {w} FROM (
+   SELECT *, {e1} AS e1, {e2} AS e2, {e3} AS e3 FROM (
+    SELECT *, {rrb} FROM (
+     SELECT *, {rb} FROM (
+      SELECT station_code, pollutant, n, mean_y, mean0, mean1, mean2, sd0, sd1, sd2, {', '.join(diag + off + bs)} FROM (
+       SELECT *, {sd} FROM (
+        SELECT station_code, pollutant, count(*) AS n, avg(y) AS mean_y, {moments}
+        FROM ({training}) GROUP BY station_code, pollutant))))))))
+"""
+
+
+FORECAST_MODELS_SQL = _model_sql()
+
+HOURLY_FORECAST_SQL = f"""
+SELECT h.station_code, h.ts,
+       CASE WHEN m.intercept IS NULL THEN 0.0 ELSE
+         round_even(greatest(m.intercept + m.b_hour * hour(h.ts) + m.b_day_of_week * (isodow(h.ts) - 1)
+                             + m.b_month * month(h.ts), 0.0) * 100, 0) / 100 END AS forecast
+FROM ({FORECAST_HORIZON_HOURS_SQL}) h LEFT JOIN ({FORECAST_MODELS_SQL}) m ON h.station_code = m.station_code
+"""

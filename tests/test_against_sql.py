@@ -45,6 +45,8 @@ PAIRS = [
     (q.station_month_completeness, s.STATION_MONTH_COMPLETENESS_SQL),
     (f.forecast_training_set, fs.FORECAST_TRAINING_SET_SQL),
     (f.forecast_feature_scaling, fs.FORECAST_FEATURE_SCALING_SQL),
+    (f.forecast_models, fs.FORECAST_MODELS_SQL),
+    (f.hourly_forecast, fs.HOURLY_FORECAST_SQL),
     (f.forecast_horizon_hours, fs.FORECAST_HORIZON_HOURS_SQL),
     (f.forecast_job_coverage, fs.FORECAST_JOB_COVERAGE_SQL),
     (anomaly.status_training_set, fs.STATUS_TRAINING_SET_SQL),
