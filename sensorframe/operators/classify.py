@@ -78,8 +78,14 @@ def fit_status_forest(train: DataFrame, settings: ForestSettings | None = None,
     Standardising is monotone per feature and so leaves the forest's splits
     unchanged; it is kept so that the model accepts raw calendar values.
     """
+    from sensorframe.session import ensure_checkpoint_dir
+
     s = settings or ForestSettings()
-    cells = weighted_cells(train, label)
+    # The cell table is bounded (2,016 feature vectors x classes); checkpointing
+    # it lets the imputer, scaler, indexer and every tree level read it without
+    # going back to the log.
+    ensure_checkpoint_dir(train.sparkSession)
+    cells = weighted_cells(train, label).coalesce(1).checkpoint()
     raw = [f"{x}_raw" for x in FEATURES]
     stages = [
         Imputer(inputCols=FEATURES, outputCols=raw, strategy="mean"),

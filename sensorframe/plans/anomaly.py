@@ -37,9 +37,9 @@ _FITTED: dict[tuple, tuple] = {}
 def fitted_lookup(inputs: Inputs, settings: ForestSettings | None = None):
     """Fit on the training part and return (model, cell prediction table, split rows).
 
-    The split rows and the cell table are checkpointed into the shared
-    folder: fitting and scoring read them several times, and the checkpoint
-    cuts the lineage back to the raw log.
+    Only bounded tables are checkpointed into the shared folder: the weighted
+    training cells (inside the fit) and the cell predictions. The split rows
+    stay a lazy plan; scoring the held-out part reads the log once more.
     """
     from sensorframe.session import ensure_checkpoint_dir
 
@@ -47,7 +47,7 @@ def fitted_lookup(inputs: Inputs, settings: ForestSettings | None = None):
     key = (inputs.spark.sparkContext.applicationId, inputs.data_dir, settings.key())
     if key not in _FITTED:
         ensure_checkpoint_dir(inputs.spark)
-        rows = split_rows(inputs).checkpoint()
+        rows = split_rows(inputs)
         model = classify.fit_status_forest(rows.where(F.col("part") == "train"), settings)
         lookup = classify.cell_predictions(inputs.spark, model).checkpoint()
         _FITTED[key] = (model, lookup, rows)
