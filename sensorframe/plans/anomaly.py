@@ -148,6 +148,14 @@ def status_fit_forest(spark: SparkSession, data_dir: str, settings: ForestSettin
     )
 
 
+def score_with_saved_forest(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Horizon scores of the anomaly jobs from a forest saved by :func:`status_fit_forest`."""
+    from pyspark.ml import PipelineModel
+
+    lookup = classify.cell_predictions(spark, PipelineModel.load(model_path))
+    return horizon_scores(horizon(Inputs(spark, data_dir)), lookup)
+
+
 def item_status_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of not-normal status per station and item over the keyed log."""
     keyed = Inputs(spark, data_dir).keyed_log

@@ -29,21 +29,30 @@ def build_session(app_name: str = "sensorframe", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Fallback folders of local sessions without spark.checkpoint.dir, per application.
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    that setting gets a fresh folder of its own, which is then registered as the
-    setting; a cluster session without it is an error, because a machine-local
-    folder is not visible to the other executors.
+    that setting gets a fresh folder of its own (core settings cannot be
+    changed on a running session, so it is kept here and registered as the
+    checkpoint folder); a cluster session without it is an error, because a
+    machine-local folder is not visible to the other executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_DIRS:
+        return _LOCAL_DIRS[app]
     if spark.sparkContext.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="sensorframe-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        _LOCAL_DIRS[app] = path
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(f"{path}/rdd-checkpoints")
         return path
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 

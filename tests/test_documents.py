@@ -34,3 +34,15 @@ def test_forecast_series_round_trip(spark, sf0001, tmp_path):
     assert sorted(doc) == sorted(jobs)
     hours = forecast.forecast_horizon_hours(spark, sf0001)
     assert sum(len(v) for v in doc.values()) == hours.count()
+
+
+def test_clean_tables_written(spark, sf0001, tmp_path):
+    from sensorframe.plans.tables import write_clean_tables
+    from sensorframe.plans import questions
+
+    paths = write_clean_tables(spark, sf0001, str(tmp_path))
+    raw = questions.scan_readings(spark, sf0001).count()
+    clean = spark.read.parquet(paths["clean_readings"]).count()
+    rejects = spark.read.parquet(paths["readings_rejects"]).count()
+    assert clean + rejects == raw
+    assert spark.read.parquet(paths["clean_instrument_keyed"]).count() == questions.clean_instrument_keyed(spark, sf0001).count()
