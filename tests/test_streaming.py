@@ -67,3 +67,50 @@ def test_backlog_equals_one_by_one(spark, tmp_path):
     a = sorted(map(tuple, spark.read.parquet(one).collect()))
     b = sorted(map(tuple, spark.read.parquet(many).collect()))
     assert a == b
+
+
+def _log_rows(base):
+    # Made-up log records: key A gets a later correction to status 9 in a later file.
+    return [
+        {"record_id": 1, "measurement_date": "2023-05-01 10:00:00", "station_code": "7", "item_code": "10",
+         "instrument_status": "0", "received_at": base},
+        {"record_id": 2, "measurement_date": "2023-05-01 10:00:00", "station_code": "7", "item_code": "20",
+         "instrument_status": "1", "received_at": base},
+        {"record_id": 3, "measurement_date": "2023-05-01 10:00:00", "station_code": "7", "item_code": "10",
+         "instrument_status": "9", "received_at": base + dt.timedelta(days=3)},
+        {"record_id": 4, "measurement_date": "2023-05-01 11:00:00", "station_code": "7", "item_code": "10",
+         "instrument_status": "0", "received_at": base + dt.timedelta(days=3)},
+    ]
+
+
+def test_keyed_log_never_overwrites_a_stored_key(spark, tmp_path):
+    from sensorframe.operators import lookups
+    from sensorframe.plans import upsert
+    from sensorframe.plans.inputs import Inputs
+
+    base = dt.datetime(2023, 5, 1, 10, 30)
+    rows = _log_rows(base)
+    folder = str(tmp_path / "data")
+    R.write_tables(spark, folder, R.readings(spark, []), R.log(spark, rows), R.pollutants(spark))
+    table = str(tmp_path / "keyed")
+    upsert.load_keyed_log(spark, Inputs(spark, folder), table, cutoff=base + dt.timedelta(days=1))
+    upsert.load_keyed_log(spark, Inputs(spark, folder), table, cutoff=base + dt.timedelta(days=1))
+    got = sorted((r.item_code, r.ts.hour, r.record_id, r.status) for r in keyed_table.table_rows(spark, table).collect())
+    assert got == [(10, 10, 1, 0), (10, 11, 4, 0), (20, 10, 2, 1)]
+
+    src = str(tmp_path / "log")
+    R.log(spark, rows[:2]).coalesce(1).write.parquet(src)
+    names = lookups.names_by_code(R.pollutants(spark))
+    keyed = str(tmp_path / "streamed")
+
+    def run():
+        stream = ingest.raw_stream(spark, src, R.INSTRUMENT_LOG.schema, max_files=1)
+        q = (stream.writeStream.foreachBatch(lambda df, b: ingest.ingest_keyed_batch(spark, df, b, keyed, names))
+             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+        ingest.run_to_end(q)
+
+    run()
+    R.log(spark, rows[2:]).coalesce(1).write.mode("append").parquet(src)
+    run()
+    streamed = sorted((r.item_code, r.ts.hour, r.record_id, r.status) for r in keyed_table.table_rows(spark, keyed).collect())
+    assert streamed == got
