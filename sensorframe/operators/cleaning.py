@@ -77,6 +77,23 @@ def normal_log_rows(scanned: DataFrame, cluster_on: list[str] | None = None) ->
     return deduped.drop("record_id")
 
 
+def normal_pollutant_rows(scanned: DataFrame, codes: DataFrame, cluster_on: list[str]) -> DataFrame:
+    """Normal log rows of the pollutants in ``codes``, as ``(station_code, ts, pollutant)``.
+
+    The broadcast code lookup runs before deduplication, so only rows of the
+    wanted items are shuffled. Deduplication keys include the pollutant, so a
+    code shared by two names still yields a row for each.
+    """
+    ok = scanned.where(
+        F.col("ts").isNotNull()
+        & F.col("station_code").isNotNull()
+        & F.col("item_code").isNotNull()
+        & (F.col("status") == 0)
+    ).select("record_id", "station_code", "ts", "item_code")
+    labelled = ok.join(F.broadcast(codes), "item_code").drop("item_code")
+    return labelled.repartition(*cluster_on).dropDuplicates([*cluster_on, "pollutant", "record_id"]).drop("record_id")
+
+
 def readings_clustered(scanned: DataFrame, keys: list[str]) -> DataFrame:
     """Clean readings hash-partitioned on ``keys``; the same rows as :func:`clean_readings`."""
     return dedup_records_clustered(drop_incomplete(scanned, ["ts", "station_code"]), keys)

@@ -26,8 +26,13 @@ def valid_readings_long(readings: DataFrame, normal_log: DataFrame, codes: DataF
     unpivoting the readings sixfold before it.
     """
     ok = normal_log.join(F.broadcast(codes), "item_code").select("station_code", "ts", "pollutant")
+    return valid_from_labelled(readings, ok)
+
+
+def valid_from_labelled(readings: DataFrame, normal: DataFrame) -> DataFrame:
+    """Valid readings from normal log rows already labelled ``(station_code, ts, pollutant)``."""
     wide = readings.select("record_id", "station_code", "ts", *[c for _, c in READING_POLLUTANTS])
-    joined = wide.join(ok, ["station_code", "ts"])
+    joined = wide.join(normal.select("station_code", "ts", "pollutant"), ["station_code", "ts"])
     return joined.select("record_id", "station_code", "ts", "pollutant", value_of("pollutant").alias("value")).where(
         F.col("value").isNotNull()
     )

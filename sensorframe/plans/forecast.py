@@ -102,10 +102,8 @@ def forecast_job_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Horizon size, history size and zero-fallback flag of every forecast job."""
     inputs = Inputs(spark, data_dir)
     jobs = inputs.forecast_jobs
-    history = (
-        inputs.complete_readings.join(jobs.select("station_code"), "station_code", "left_semi")
-        .groupBy("station_code").agg(F.count(F.lit(1)).alias("history_rows"))
-    )
+    # Count per station first (combined map-side), then join the small counts.
+    history = inputs.complete_readings.groupBy("station_code").agg(F.count(F.lit(1)).alias("history_rows"))
     joined = jobs.join(history, "station_code", "left")
     known = F.col("pollutant").isin(POLLUTANT_NAMES)
     rows = F.coalesce(F.col("history_rows"), F.lit(0).cast("long"))

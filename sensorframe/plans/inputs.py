@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.operators import cleaning, lookups
-from sensorframe.operators.valid import band_labels, valid_readings_long
+from sensorframe.operators.valid import band_labels, valid_from_labelled
 from sensorframe.sources import scan
 from sensorframe.sources.tables import (
     ANOMALY_JOBS,
@@ -100,8 +100,8 @@ class Inputs:
     def valid(self, names: list[str] | None = None) -> DataFrame:
         """Valid readings of the named pollutants (all six by default)."""
         readings = cleaning.readings_clustered(self.readings, self.JOIN_KEY)
-        normal = cleaning.normal_log_rows(self.log, cluster_on=self.JOIN_KEY)
-        return valid_readings_long(readings, normal, self.reading_codes(names))
+        normal = cleaning.normal_pollutant_rows(self.log, self.reading_codes(names), self.JOIN_KEY)
+        return valid_from_labelled(readings, normal)
 
     @cached_property
     def valid_long(self) -> DataFrame:
