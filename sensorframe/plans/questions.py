@@ -128,14 +128,27 @@ def o3_most_variable_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.most_variable_hour(inputs.valid([Q3_POLLUTANT]), Q3_POLLUTANT)
 
 
+def _clean_log_where(inputs: Inputs, predicate) -> DataFrame:
+    """Clean log rows matching ``predicate``, filtered before deduplication.
+
+    A copy matches exactly when its original does, so filtering first gives
+    the same rows and shuffles only the matching ones.
+    """
+    from sensorframe.operators.cleaning import clean_instrument_log
+
+    return clean_instrument_log(inputs.log.where(predicate))
+
+
 def top_abnormal_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q4: station with the most status-9 log rows."""
-    return stats.top_station(Inputs(spark, data_dir).clean_log, F.col("status") == 9)
+    abnormal = F.col("status") == 9
+    return stats.top_station(_clean_log_where(Inputs(spark, data_dir), abnormal), abnormal)
 
 
 def top_not_normal_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q5: station with the most log rows whose status is not 0."""
-    return stats.top_station(Inputs(spark, data_dir).clean_log, F.col("status") != 0)
+    not_normal = F.col("status") != 0
+    return stats.top_station(_clean_log_where(Inputs(spark, data_dir), not_normal), not_normal)
 
 
 def pm25_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +248,8 @@ def air_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The valid readings of the four question pollutants are reduced in one
     aggregate pass to the small groups each answer needs (station-days for Q1,
     seasons for Q2, hours for Q3, bands for Q6), and the log to one count row
-    per station for Q4 and Q5. Only those grouped tables are checkpointed into
+    per not-normal station for Q4 and Q5 (filtered before deduplication, so
+    only not-normal rows are shuffled). Only those grouped tables are checkpointed into
     the shared folder, so every answer reads them without rescanning the facts.
     """
     from sensorframe.session import ensure_checkpoint_dir
@@ -244,7 +258,7 @@ def air_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     valid = inputs.valid([Q1_POLLUTANT, Q2_POLLUTANT, Q3_POLLUTANT, Q6_POLLUTANT])
     groups = question_groups(valid, inputs.thresholds).checkpoint()
-    faults = stats.station_fault_counts(inputs.clean_log).checkpoint()
+    faults = stats.station_fault_counts(_clean_log_where(inputs, F.col("status") != 0)).checkpoint()
     return report_from(spark, groups, faults)
 
 
