@@ -9,7 +9,7 @@ grouped aggregate of moments, one join of coefficients to the horizon grid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.numeric import clip_non_negative, round_half_even
@@ -134,6 +134,26 @@ def forecast_series_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_by_station(forecast_rows(inputs), inputs.forecast_jobs, "forecast")
 
 
+def forecast_horizon_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, the error of its hourly forecast against readings taken inside the horizon.
+
+    Forecast hours join complete-case readings of the job's station at the
+    same timestamp (several readings in one hour each count); jobs whose
+    horizon holds no reading have no row.
+    """
+    inputs = Inputs(spark, data_dir)
+    jobs = inputs.forecast_jobs.where(F.col("pollutant").isin(POLLUTANT_NAMES)).select("station_code", "pollutant")
+    actual = inputs.complete_readings.join(jobs, "station_code").select(
+        "station_code", "ts", value_of("pollutant").alias("y")
+    )
+    scored = forecast_rows(inputs).join(actual, ["station_code", "ts"])
+    err = F.col("forecast") - F.col("y")
+    return scored.groupBy("station_code").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg("y").alias("mean_actual"), F.avg("forecast").alias("mean_forecast"),
+    )
+
+
 def write_forecast_series(spark: SparkSession, data_dir: str, out_path: str, single_document: bool = False) -> None:
     """Write the forecast series: JSON lines per station, or one target document for small job lists."""
     from sensorframe.sinks import documents
@@ -161,12 +181,13 @@ def forecast_backtest(spark: SparkSession, data_dir: str, year: int = 2023) -> D
     return backtest(spark, train, year)
 
 
+# Fixed centres of the features, so running sums of squares keep their precision.
 _OFFSETS = {"hour": 11.5, "day_of_week": 3.0, "month": 6.5}
+_PAIRS_NAMES = [("hour", "day_of_week"), ("hour", "month"), ("day_of_week", "month")]
 
 
 def backtest(spark: SparkSession, train: DataFrame, year: int) -> DataFrame:
-    from pyspark.sql import Window
-
+    """Monthly refit-and-score of :func:`forecast_backtest` on a training set with a ``bucket`` month column."""
     cx = {x: F.col(x) - F.lit(_OFFSETS[x]) for x in FEATURES}
     y = F.col("y")
     sums = [F.count(F.lit(1)).alias("s_n"), F.sum(y).alias("s_y")]
@@ -206,5 +227,3 @@ def backtest(spark: SparkSession, train: DataFrame, year: int) -> DataFrame:
         F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
     )
 
-
-_PAIRS_NAMES = [("hour", "day_of_week"), ("hour", "month"), ("day_of_week", "month")]

@@ -147,3 +147,16 @@ SELECT h.station_code, h.ts,
                              + m.b_month * month(h.ts), 0.0) * 100, 0) / 100 END AS forecast
 FROM ({FORECAST_HORIZON_HOURS_SQL}) h LEFT JOIN ({FORECAST_MODELS_SQL}) m ON h.station_code = m.station_code
 """
+
+_ACTUAL = f"""
+SELECT CAST(j.station_code AS INTEGER) AS station_code, r.ts, {_Y} AS y
+FROM forecast_jobs j JOIN ({CLEAN_READINGS_COMPLETE_SQL}) r ON r.station_code = j.station_code
+WHERE j.pollutant IN ({_KNOWN})
+"""
+
+FORECAST_HORIZON_ERROR_SQL = f"""
+SELECT f.station_code, count(*) AS n, avg(abs(f.forecast - a.y)) AS mae, sqrt(avg((f.forecast - a.y) ^ 2)) AS rmse,
+       avg(a.y) AS mean_actual, avg(f.forecast) AS mean_forecast
+FROM ({HOURLY_FORECAST_SQL}) f JOIN ({_ACTUAL}) a ON f.station_code = a.station_code AND f.ts = a.ts
+GROUP BY f.station_code
+"""

@@ -16,7 +16,6 @@ from sensorframe.operators.valid import BANDS, calendar_features, readings_long
 from sensorframe.operators.cleaning import instrument_key_conflicts as _conflicts
 from sensorframe.operators.cleaning import instrument_log_rejects as _log_rejects
 from sensorframe.operators.cleaning import readings_rejects as _readings_rejects
-from sensorframe.operators.lookups import POLLUTANT_NAMES
 from sensorframe.plans.inputs import Inputs
 
 # Parameters of the published questions.
@@ -355,5 +354,3 @@ def write_answers(spark: SparkSession, data_dir: str, out_path: str) -> DataFram
     write_text_document(doc, out_path)
     return doc
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["POLLUTANT_NAMES"]

@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from sensorframe.functions.calendar import floor_hour
 from sensorframe.operators import cleaning, lookups
 from sensorframe.operators.cleaning import KEY
-from sensorframe.operators.valid import band_of
 from sensorframe.session import run_dir
 from sensorframe.sinks import keyed_table
-from sensorframe.sinks.keyed_table import DELIVERY
-from sensorframe.sources.scan import POLLUTANT_COLUMNS, scan_instrument_log, scan_pollutants, scan_readings
+from sensorframe.sources.scan import scan_instrument_log, scan_pollutants, scan_readings
 from sensorframe.sources.tables import INSTRUMENT_LOG, POLLUTANTS, READINGS, read_table, table_path
 
 

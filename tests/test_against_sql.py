@@ -47,6 +47,7 @@ PAIRS = [
     (f.forecast_feature_scaling, fs.FORECAST_FEATURE_SCALING_SQL),
     (f.forecast_models, fs.FORECAST_MODELS_SQL),
     (f.hourly_forecast, fs.HOURLY_FORECAST_SQL),
+    (f.forecast_horizon_error, fs.FORECAST_HORIZON_ERROR_SQL),
     (f.forecast_horizon_hours, fs.FORECAST_HORIZON_HOURS_SQL),
     (f.forecast_job_coverage, fs.FORECAST_JOB_COVERAGE_SQL),
     (anomaly.status_training_set, fs.STATUS_TRAINING_SET_SQL),

@@ -1,9 +1,5 @@
 """Cleaning, keep-first, quarantine and lookups on hand-built rows."""
 
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from sensorframe.operators import cleaning, lookups
 from sensorframe.sources.scan import scan_instrument_log, scan_readings
 from tests import rows as R

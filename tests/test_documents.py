@@ -3,7 +3,6 @@
 import json
 
 from sensorframe.plans import forecast, questions
-from sensorframe.sinks import documents
 
 
 def test_answers_document_round_trip(spark, sf0001, tmp_path):

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from sensorframe.operators.horizon import horizon_hour_count, hourly_grid, hourly_grid_aligned
 from sensorframe.operators.regression import fit_from_moments, moment_aggregates

@@ -1,7 +1,5 @@
 """Valid-reading joins and the question statistics on hand-built rows."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from sensorframe.operators import cleaning, lookups, stats
