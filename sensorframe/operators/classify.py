@@ -41,7 +41,10 @@ def holdout_split(df: DataFrame, keys: list[str], fraction: float = TEST_FRACTIO
 
 def class_weights(labelled: DataFrame, label: str = "status") -> DataFrame:
     """Balanced weights ``N / (K x n_c)`` per class; the window spans one row per class."""
-    counts = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+    return _weights_of(labelled.groupBy(label).agg(F.count(F.lit(1)).alias("n")), label)
+
+
+def _weights_of(counts: DataFrame, label: str) -> DataFrame:
     everything = Window.partitionBy()
     return counts.select(
         label, "n",
@@ -50,9 +53,16 @@ def class_weights(labelled: DataFrame, label: str = "status") -> DataFrame:
 
 
 def weighted_cells(train: DataFrame, label: str = "status") -> DataFrame:
-    """Training rows folded into (features, label) cells weighted by count x class weight."""
-    cells = train.groupBy(*FEATURES, label).agg(F.count(F.lit(1)).alias("rows"))
-    weights = class_weights(train, label).select(label, "weight")
+    """Training rows folded into (features, label) cells weighted by count x class weight.
+
+    One aggregate pass over the rows; the class counts behind the weights are
+    summed from the (bounded) cell table, which is checkpointed so the rows
+    are not read again.
+    """
+    from sensorframe.session import checkpointed
+
+    cells = checkpointed(train.groupBy(*FEATURES, label).agg(F.count(F.lit(1)).alias("rows")).coalesce(1))
+    weights = _weights_of(cells.groupBy(label).agg(F.sum("rows").alias("n")), label).select(label, "weight")
     return cells.join(F.broadcast(weights), label).select(
         *[F.col(x).cast("double").alias(x) for x in FEATURES], F.col(label).cast("string").alias("label_text"),
         (F.col("rows") * F.col("weight")).alias("weight"), "rows",
@@ -78,14 +88,13 @@ def fit_status_forest(train: DataFrame, settings: ForestSettings | None = None,
     Standardising is monotone per feature and so leaves the forest's splits
     unchanged; it is kept so that the model accepts raw calendar values.
     """
-    from sensorframe.session import ensure_checkpoint_dir
+    from sensorframe.session import checkpointed
 
     s = settings or ForestSettings()
     # The cell table is bounded (2,016 feature vectors x classes); checkpointing
     # it lets the imputer, scaler, indexer and every tree level read it without
     # going back to the log.
-    ensure_checkpoint_dir(train.sparkSession)
-    cells = weighted_cells(train, label).coalesce(1).checkpoint()
+    cells = weighted_cells(train, label)
     raw = [f"{x}_raw" for x in FEATURES]
     stages = [
         Imputer(inputCols=FEATURES, outputCols=raw, strategy="mean"),

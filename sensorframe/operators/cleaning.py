@@ -102,11 +102,13 @@ def readings_clustered(scanned: DataFrame, keys: list[str]) -> DataFrame:
 def keep_first_per_key(valid: DataFrame) -> DataFrame:
     """One row per (ts, station_code, item_code): the smallest ``record_id`` (file order).
 
-    A hash aggregate on the key with ``min(struct(record_id, status))`` picks the
-    first record without sorting each key group, and combines map-side.
+    ``min(record_id)`` and ``min_by(status, record_id)`` keep fixed-width
+    buffers, so Spark runs them as a hash aggregate that combines map-side; a
+    ``min`` over a struct would fall back to sorting every key group.
     """
-    first = valid.groupBy(*KEY).agg(F.min(F.struct("record_id", "status")).alias("first"))
-    return first.select(*KEY, F.col("first.record_id").alias("record_id"), F.col("first.status").alias("status"))
+    return valid.groupBy(*KEY).agg(
+        F.min("record_id").alias("record_id"), F.min_by("status", "record_id").alias("status")
+    )
 
 
 def clean_instrument_keyed(scanned: DataFrame, names: DataFrame) -> DataFrame:
@@ -198,8 +200,6 @@ def instrument_key_conflicts(scanned: DataFrame) -> DataFrame:
     grouped = valid.groupBy(*KEY).agg(
         F.size(F.collect_set("record_id")).cast("long").alias("n_records"),
         F.array_sort(F.collect_set("status")).alias("statuses"),
-        F.min(F.struct("record_id", "status")).alias("first"),
-    )
-    return grouped.where(F.size("statuses") >= 2).select(
-        *KEY, "n_records", "statuses", F.col("first.status").alias("kept_status")
+        F.min_by("status", "record_id").alias("kept_status"),
     )
+    return grouped.where(F.size("statuses") >= 2).select(*KEY, "n_records", "statuses", "kept_status")

@@ -41,15 +41,14 @@ def fitted_lookup(inputs: Inputs, settings: ForestSettings | None = None):
     training cells (inside the fit) and the cell predictions. The split rows
     stay a lazy plan; scoring the held-out part reads the log once more.
     """
-    from sensorframe.session import ensure_checkpoint_dir
+    from sensorframe.session import checkpointed
 
     settings = settings or ForestSettings()
     key = (inputs.spark.sparkContext.applicationId, inputs.data_dir, settings.key())
     if key not in _FITTED:
-        ensure_checkpoint_dir(inputs.spark)
         rows = split_rows(inputs)
         model = classify.fit_status_forest(rows.where(F.col("part") == "train"), settings)
-        lookup = classify.cell_predictions(inputs.spark, model).checkpoint()
+        lookup = checkpointed(classify.cell_predictions(inputs.spark, model))
         _FITTED[key] = (model, lookup, rows)
     return _FITTED[key]
 

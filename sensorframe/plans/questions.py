@@ -251,13 +251,12 @@ def air_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     only not-normal rows are shuffled). Only those grouped tables are checkpointed into
     the shared folder, so every answer reads them without rescanning the facts.
     """
-    from sensorframe.session import ensure_checkpoint_dir
+    from sensorframe.session import checkpointed
 
     inputs = Inputs(spark, data_dir)
-    ensure_checkpoint_dir(spark)
     valid = inputs.valid([Q1_POLLUTANT, Q2_POLLUTANT, Q3_POLLUTANT, Q6_POLLUTANT])
-    groups = question_groups(valid, inputs.thresholds).checkpoint()
-    faults = stats.station_fault_counts(_clean_log_where(inputs, F.col("status") != 0)).checkpoint()
+    groups = checkpointed(question_groups(valid, inputs.thresholds))
+    faults = checkpointed(stats.station_fault_counts(_clean_log_where(inputs, F.col("status") != 0)))
     return report_from(spark, groups, faults)
 
 

@@ -67,3 +67,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     base = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{base}/rdd-checkpoints")
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    The rows are persisted while the checkpoint is written: a reliable
+    checkpoint of unpersisted data computes it a second time to write it.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
