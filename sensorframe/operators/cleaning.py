@@ -1,12 +1,12 @@
 """Cleaning of parsed readings and instrument logs, with quarantine reports.
 
-Copies of a record repeat its ``record_id`` with all other values, so removing
-rows that are equal in every column is the same as keeping one row per
-``record_id``. Deduplicating on that single key hashes one ``bigint`` instead
-of every column (including long free-text ones) while shuffling the same rows.
-Row filters run before the deduplication: a copy passes or fails exactly like
-its original, so filtering first never changes the result and shrinks the
-shuffle.
+Copies of a record repeat its ``record_id`` with all other values. Removing
+rows equal in every column uses all columns as the keys of a hash aggregate
+with no aggregate functions, which combines map-side; keeping "one row per
+``record_id``" instead would need ``first()`` over text columns, which Spark
+can only evaluate by sorting. Row filters run before the deduplication: a
+copy passes or fails exactly like its original, so filtering first never
+changes the result and shrinks the shuffle.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def dedup_records(df: DataFrame) -> DataFrame:
-    """Keep one row per ``record_id`` (copies of a record are identical)."""
-    return df.dropDuplicates(["record_id"])
+    """Remove exact copies: rows equal in every column (NULL equals NULL) count once."""
+    return df.dropDuplicates()
 
 
 def dedup_records_clustered(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -154,14 +154,8 @@ def readings_rejects(raw: DataFrame) -> DataFrame:
             F.col("measurement_date").alias("raw_date"),
             F.col("station_code").alias("raw_station"),
         )
-        .groupBy("record_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("ts").alias("ts"),
-            F.first("station_code").alias("station_code"),
-            F.first("raw_date").alias("raw_date"),
-            F.first("raw_station").alias("raw_station"),
-        )
+        .groupBy("record_id", "ts", "station_code", "raw_date", "raw_station")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where((F.col("copies") > 1) | F.col("ts").isNull() | F.col("station_code").isNull())
     )
     return _reject_rows(grouped, [("ts", "bad_date"), ("station_code", "bad_station")], ["raw_date", "raw_station"])
@@ -177,14 +171,8 @@ def instrument_log_rejects(raw: DataFrame) -> DataFrame:
             parse_code("instrument_status").alias("status"),
             F.col("instrument_status").alias("raw_status"),
         )
-        .groupBy("record_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("ts").alias("ts"),
-            F.first("station_code").alias("station_code"),
-            F.first("status").alias("status"),
-            F.first("raw_status").alias("raw_status"),
-        )
+        .groupBy("record_id", "ts", "station_code", "status", "raw_status")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(
             (F.col("copies") > 1) | F.col("ts").isNull() | F.col("station_code").isNull() | F.col("status").isNull()
         )

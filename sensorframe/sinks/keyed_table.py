@@ -49,7 +49,14 @@ def read_table(spark: SparkSession, table: str, schema=None) -> DataFrame | None
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """One row per key: the one with the smallest ``order`` (a map-side combined aggregate)."""
+    """One row per key: the one with the smallest ``order``.
+
+    When the key is the record identity itself, copies are identical and a
+    full-row hash deduplication suffices; otherwise the smallest row by
+    ``order`` is taken with ``min(struct(...))``.
+    """
+    if keys == [order]:
+        return df.dropDuplicates()
     rest = [c for c in df.columns if c not in keys]
     picked = df.groupBy(*keys).agg(F.min(F.struct(order, *[c for c in rest if c != order])).alias("r"))
     return picked.select(*keys, *[F.col(f"r.{c}").alias(c) for c in rest]).select(*df.columns)
