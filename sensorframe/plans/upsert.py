@@ -33,18 +33,17 @@ def load_readings(spark: SparkSession, inputs: Inputs, table: str, cutoff: dt.da
     """Initial load and all daily deliveries of clean readings into ``table``."""
     raw = inputs.raw_readings.withColumn(keyed_table.DELIVERY, delivery_id(cutoff))
     initial = cleaning.clean_readings(scan_readings(raw.where(F.col(keyed_table.DELIVERY) == 0).drop(keyed_table.DELIVERY)))
-    keyed_table.merge_delivery(spark, table, initial, ["record_id"], 0)
+    keyed_table.merge_delivery(spark, table, initial, ["record_id"], 0, identical_copies=True)
     parsed = scan_readings(raw.where(F.col(keyed_table.DELIVERY) > 0))
     valid = cleaning.drop_incomplete(parsed, ["ts", "station_code"])
     keyed_table.merge_backlog(spark, table, valid, ["record_id"])
 
 
-def _keyed_rows(scanned: DataFrame, names: DataFrame) -> DataFrame:
+def _keyed_rows(scanned: DataFrame) -> DataFrame:
+    """Fixed-width key and value columns of valid log rows; labels are added after merging."""
     valid = cleaning.drop_incomplete(scanned, ["ts", "station_code", "item_code", "status"])
-    labelled = valid.join(F.broadcast(names), "item_code", "left")
-    cols = ["ts", "station_code", "item_code", "record_id", "status", "pollutant"]
     extra = [keyed_table.DELIVERY] if keyed_table.DELIVERY in scanned.columns else []
-    return labelled.select(*cols, floor_hour("ts").alias("hour_ts"), *extra)
+    return valid.select("ts", "station_code", "item_code", "record_id", "status", *extra)
 
 
 def load_keyed_log(spark: SparkSession, inputs: Inputs, table: str, cutoff: dt.datetime = CUTOFF) -> None:
@@ -52,10 +51,16 @@ def load_keyed_log(spark: SparkSession, inputs: Inputs, table: str, cutoff: dt.d
     names = lookups.names_by_code(inputs.pollutants)
     raw = inputs.raw_log.withColumn(keyed_table.DELIVERY, delivery_id(cutoff))
     scanned = scan_instrument_log(raw)
-    rows = _keyed_rows(scanned, names)
+    rows = _keyed_rows(scanned)
+
+    def label(new: DataFrame) -> DataFrame:
+        return new.join(F.broadcast(names), "item_code", "left").select(
+            *new.columns[:5], "pollutant", floor_hour("ts").alias("hour_ts"), *new.columns[5:]
+        )
+
     initial = rows.where(F.col(keyed_table.DELIVERY) == 0).drop(keyed_table.DELIVERY)
-    keyed_table.merge_delivery(spark, table, initial, cleaning.KEY, 0)
-    keyed_table.merge_backlog(spark, table, rows.where(F.col(keyed_table.DELIVERY) > 0), cleaning.KEY)
+    keyed_table.merge_delivery(spark, table, initial, cleaning.KEY, 0, finish=label)
+    keyed_table.merge_backlog(spark, table, rows.where(F.col(keyed_table.DELIVERY) > 0), cleaning.KEY, finish=label)
 
 
 def upsert_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,34 +48,51 @@ def read_table(spark: SparkSession, table: str, schema=None) -> DataFrame | None
     return spark.read.parquet(table)
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+def first_per_key(df: DataFrame, keys: list[str], order: str, identical_copies: bool = False) -> DataFrame:
     """One row per key: the one with the smallest ``order``.
 
-    When the key is the record identity itself, copies are identical and a
-    full-row hash deduplication suffices; otherwise the smallest row by
-    ``order`` is taken with ``min(struct(...))``.
+    With ``identical_copies`` (rows sharing a key are exact copies, as for a
+    record identity) a full-row hash deduplication suffices. Otherwise
+    fixed-width columns are picked with ``min_by`` (a hash aggregate) and
+    other columns with ``min(struct(...))``, which Spark sorts.
     """
-    if keys == [order]:
+    if identical_copies:
         return df.dropDuplicates()
+    rest = [c for c in df.columns if c not in keys and c != order]
+    if all(_fixed_width(df.schema[c].dataType) for c in rest):
+        # Fixed-width buffers: Spark hash-aggregates min / min_by map-side.
+        picked = df.groupBy(*keys).agg(F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in rest])
+        return picked.select(*df.columns)
     rest = [c for c in df.columns if c not in keys]
     picked = df.groupBy(*keys).agg(F.min(F.struct(order, *[c for c in rest if c != order])).alias("r"))
     return picked.select(*keys, *[F.col(f"r.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
 def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, keys: list[str], delivery_id: int,
-                   order: str = "record_id") -> bool:
-    """Insert the delivery's new keys as partition ``delivery_id``; return False if it was already merged."""
+                   order: str = "record_id", finish=None, identical_copies: bool = False) -> bool:
+    """Insert the delivery's new keys as partition ``delivery_id``; return False if it was already merged.
+
+    ``finish`` (optional) adds derived columns to the inserted rows before
+    they are written, so the merge itself only carries the columns it needs.
+    """
     if delivery_id in committed_deliveries(spark, table):
         return False
-    new = first_per_key(delivery, keys, order)
+    new = first_per_key(delivery, keys, order, identical_copies)
     existing = read_table(spark, table)
     if existing is not None:
         held = existing.where(F.col(DELIVERY) != delivery_id).select(*keys)
         new = new.join(held, keys, "left_anti")
-    write_partition(new, table, delivery_id)
+    write_partition(finish(new) if finish else new, table, delivery_id)
     return True
 
 
+def _fixed_width(dtype) -> bool:
+    from pyspark.sql import types as T
+
+    return isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType,
+                              T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType))
+
+
 def write_partition(df: DataFrame, table: str, delivery_id: int) -> None:
     """Write (or rewrite an unfinished) partition ``delivery_id`` of ``table``."""
     df.write.mode("overwrite").parquet(f"{table}/{DELIVERY}={delivery_id}")
@@ -96,7 +113,7 @@ def rows_before(spark: SparkSession, table: str, delivery_id: int, inclusive: bo
 
 
 def merge_backlog(spark: SparkSession, table: str, deliveries: DataFrame, keys: list[str],
-                  order: str = "record_id") -> None:
+                  order: str = "record_id", finish=None) -> None:
     """Merge many deliveries (rows tagged with ``delivery``) in one pass, as if merged in id order.
 
     Per key the earliest delivery wins and, inside it, the smallest ``order``;
@@ -107,14 +124,17 @@ def merge_backlog(spark: SparkSession, table: str, deliveries: DataFrame, keys:
     done = committed_deliveries(spark, table)
     pending = deliveries.where(~F.col(DELIVERY).isin(list(done))) if done else deliveries
     rest = [c for c in pending.columns if c not in keys and c != DELIVERY]
+    # Earliest delivery first, then the smallest order value inside it.
     picked = pending.groupBy(*keys).agg(F.min(F.struct(DELIVERY, order, *[c for c in rest if c != order])).alias("r"))
     new = picked.select(*keys, F.col(f"r.{DELIVERY}").alias(DELIVERY), *[F.col(f"r.{c}").alias(c) for c in rest])
     existing = read_table(spark, table)
     if existing is not None:
         new = new.join(existing.select(*keys), keys, "left_anti")
+    if finish:
+        new = finish(new)
     # REBALANCE lets adaptive execution coalesce small deliveries into one file
     # and split a large one over several tasks.
-    out = new.select(*[c for c in deliveries.columns if c != DELIVERY], DELIVERY).hint("rebalance", DELIVERY)
+    out = new.select(*[c for c in new.columns if c != DELIVERY], DELIVERY).hint("rebalance", DELIVERY)
     out.write.mode("append").partitionBy(DELIVERY).parquet(table)
 
 

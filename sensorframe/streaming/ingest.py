@@ -138,9 +138,23 @@ def keyed_rows(scanned: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def label_keyed(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the pollutant name and clock hour to merged keyed-log rows."""
+    return rows.join(F.broadcast(names), "item_code", "left").select(
+        "ts", "station_code", "item_code", "record_id", "status", "pollutant", floor_hour("ts").alias("hour_ts")
+    )
+
+
 def ingest_keyed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, names: DataFrame) -> None:
-    """Insert the batch's first record of every key the keyed table does not hold yet."""
-    keyed_table.merge_delivery(spark, table, keyed_rows(scan_instrument_log(batch), names), KEY, batch_id)
+    """Insert the batch's first record of every key the keyed table does not hold yet.
+
+    Only fixed-width columns go through the keep-first merge (a hash
+    aggregate); the pollutant label and hour are functions of the key and
+    are added to the inserted rows.
+    """
+    valid = cleaning.drop_incomplete(scan_instrument_log(batch), ["ts", "station_code", "item_code", "status"])
+    rows = valid.select("ts", "station_code", "item_code", "record_id", "status")
+    keyed_table.merge_delivery(spark, table, rows, KEY, batch_id, finish=lambda new: label_keyed(new, names))
 
 
 def stream_instrument_keyed(spark: SparkSession, data_dir: str) -> DataFrame:

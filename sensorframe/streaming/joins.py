@@ -48,6 +48,8 @@ class JoinedState:
         self.readings = f"{base}/readings"
         self.log = f"{base}/normal_log"
         self.deltas = f"{base}/deltas"
+        self.clock = f"{base}/clock"
+        self.finished = f"{base}/finished"
 
 
 def new_matches(spark: SparkSession, batch: DataFrame, b: int, state: JoinedState, codes: DataFrame,
@@ -62,8 +64,8 @@ def new_matches(spark: SparkSession, batch: DataFrame, b: int, state: JoinedStat
         r, log = r.where(keep), log.where(keep)
     r = r.select("record_id", "ts", "station_code", *POLLUTANT_COLUMNS)
     log = log.select("record_id", "ts", "station_code", "item_code")
-    keyed_table.merge_delivery(spark, state.readings, r, ["record_id"], b)
-    keyed_table.merge_delivery(spark, state.log, log, ["record_id"], b)
+    keyed_table.merge_delivery(spark, state.readings, r, ["record_id"], b, identical_copies=True)
+    keyed_table.merge_delivery(spark, state.log, log, ["record_id"], b, identical_copies=True)
     new_r = keyed_table.read_partition(spark, state.readings, b)
     new_l = keyed_table.read_partition(spark, state.log, b).drop("record_id")
     all_l = keyed_table.rows_before(spark, state.log, b, inclusive=True).drop("record_id")
@@ -122,7 +124,13 @@ def stream_hourly_station_means(spark: SparkSession, data_dir: str, lateness: dt
     measurement time; late readings and late log records never enter the
     state, so a reading whose only normal log record is late does not count.
     """
-    base = run_dir(spark, "stream-hourly-means")
+    state = run_hourly_station_means(spark, data_dir, run_dir(spark, "stream-hourly-means"), lateness)
+    return hourly_means_of(keyed_table.table_rows(spark, state.deltas))
+
+
+def run_hourly_station_means(spark: SparkSession, data_dir: str, base: str,
+                             lateness: dt.timedelta = LATENESS) -> JoinedState:
+    """Run the hourly-means streams over everything available into the tables under ``base``."""
     state = JoinedState(base)
     dim = scan_pollutants(read_table(spark, data_dir, POLLUTANTS))
     codes = lookups.reading_pollutant_codes(dim).persist()
@@ -130,16 +138,50 @@ def stream_hourly_station_means(spark: SparkSession, data_dir: str, lateness: dt
     on_time = F.col("received_at") <= F.col("ts") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
 
     def handle(batch: DataFrame, b: int) -> None:
-        if b in keyed_table.committed_deliveries(spark, state.deltas):
-            return
-        matches = new_matches(spark, batch, b, state, codes, keep=on_time)
-        delta = matches.groupBy("pollutant", "station_code", floor_hour("ts").alias("hour_ts")).agg(
-            F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")
-        )
-        keyed_table.write_partition(delta, state.deltas, b)
+        if b not in keyed_table.committed_deliveries(spark, state.deltas):
+            matches = new_matches(spark, batch, b, state, codes, keep=on_time)
+            delta = matches.groupBy("pollutant", "station_code", floor_hour("ts").alias("hour_ts")).agg(
+                F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")
+            )
+            keyed_table.write_partition(delta, state.deltas, b)
+        emit_finished_hours(spark, state, batch, b, lateness)
 
     _run(spark, data_dir, base, handle)
-    deltas = keyed_table.table_rows(spark, state.deltas)
+    return state
+
+
+def hourly_means_of(deltas: DataFrame) -> DataFrame:
+    """Means and counts per (pollutant, station, hour) from summed deltas."""
     return deltas.groupBy("pollutant", "station_code", "hour_ts").agg(
         (F.sum("total") / F.sum("n")).alias("mean"), F.sum("n").alias("n")
     )
+
+
+def emit_finished_hours(spark: SparkSession, state: JoinedState, batch: DataFrame, b: int,
+                        lateness: dt.timedelta) -> None:
+    """Append the hours that no on-time record can still reach, once, as partition ``b``.
+
+    The arrival clock is the largest ``received_at`` seen so far (one scalar
+    per batch, kept in a small table). An on-time record for hour h arrives
+    by h + 1 hour + ``lateness``, so once the clock passes that, records
+    arriving in received order can no longer change the hour.
+    """
+    if b in keyed_table.committed_deliveries(spark, state.finished):
+        return
+    earlier = keyed_table.rows_before(spark, state.clock, b)
+    previous = earlier.agg(F.max("clock")).first()[0] if earlier is not None else None
+    if b not in keyed_table.committed_deliveries(spark, state.clock):
+        seen = batch.agg(F.max("received_at")).first()[0]
+        clock = max(x for x in (previous, seen) if x is not None) if (previous or seen) else None
+        keyed_table.write_partition(spark.createDataFrame([(clock,)], "clock timestamp_ntz"), state.clock, b)
+    clock = keyed_table.read_partition(spark, state.clock, b).first()[0]
+    if clock is None:
+        keyed_table.write_partition(hourly_means_of(keyed_table.table_rows(spark, state.deltas)).limit(0), state.finished, b)
+        return
+    horizon = dt.timedelta(hours=1) + lateness
+    done_before = F.lit(previous - horizon) if previous is not None else None
+    deltas = keyed_table.rows_before(spark, state.deltas, b, inclusive=True)
+    ready = deltas.where(F.col("hour_ts") <= F.lit(clock - horizon))
+    if done_before is not None:
+        ready = ready.where(F.col("hour_ts") > done_before)
+    keyed_table.write_partition(hourly_means_of(ready), state.finished, b)

@@ -114,3 +114,18 @@ def test_keyed_log_never_overwrites_a_stored_key(spark, tmp_path):
     run()
     streamed = sorted((r.item_code, r.ts.hour, r.record_id, r.status) for r in keyed_table.table_rows(spark, keyed).collect())
     assert streamed == got
+
+
+def test_finished_hours_are_final_and_complete(spark, sf0001, tmp_path):
+    from sensorframe.streaming import joins
+
+    state = joins.run_hourly_station_means(spark, sf0001, str(tmp_path / "hourly"))
+    result = joins.hourly_means_of(keyed_table.table_rows(spark, state.deltas))
+    assert keyed_table.committed_deliveries(spark, state.finished)
+    finished = keyed_table.table_rows(spark, state.finished)
+    keys = ["pollutant", "station_code", "hour_ts"]
+    assert finished.count() > 0
+    assert finished.groupBy(*keys).count().where("count > 1").count() == 0
+    joined = finished.alias("f").join(result.alias("r"), keys)
+    assert joined.count() == finished.count()
+    assert joined.where("abs(f.mean - r.mean) > 1e-9 or f.n <> r.n").count() == 0
