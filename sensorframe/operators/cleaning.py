@@ -42,6 +42,18 @@ def dedup_records_clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(*keys).dropDuplicates([*keys, "record_id"])
 
 
+def clean_projection(scanned: DataFrame, required: list[str], cols: list[str]) -> DataFrame:
+    """Clean rows restricted to ``record_id`` and ``cols``, without reading other columns.
+
+    Rows sharing a ``record_id`` are copies, so deduplicating the projection
+    keeps exactly one row per surviving record - the same rows as cleaning the
+    full table and then selecting - while long text columns are neither read
+    nor shuffled.
+    """
+    keep = ["record_id"] + [c for c in cols if c != "record_id"]
+    return drop_incomplete(scanned, required).select(*keep).dropDuplicates()
+
+
 def clean_readings(scanned: DataFrame) -> DataFrame:
     """Readings with a valid time and station, exact copies removed; missing values kept."""
     return dedup_records(drop_incomplete(scanned, ["ts", "station_code"]))

@@ -42,7 +42,7 @@ def approx_station_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reporting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows and approximate distinct reporting hours per station."""
-    clean = Inputs(spark, data_dir).clean_readings
+    clean = Inputs(spark, data_dir).readings_of(["station_code", "ts"])
     grouped = clean.groupBy("station_code").agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(floor_hour("ts"), DISTINCT_RSD).alias("hours")
     )

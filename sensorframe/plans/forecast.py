@@ -62,9 +62,14 @@ def score(grid: DataFrame, fitted: DataFrame, digits: int = FORECAST_DIGITS) ->
     )
 
 
+def history(inputs: Inputs) -> DataFrame:
+    """Complete-case clean readings with the columns the forecast jobs use."""
+    return inputs.complete_of(["station_code", "ts"])
+
+
 def forecast_rows(inputs: Inputs) -> DataFrame:
     jobs = inputs.forecast_jobs
-    fitted = models(training_set(jobs, inputs.complete_readings))
+    fitted = models(training_set(jobs, history(inputs)))
     return score(hourly_grid(jobs), fitted)
 
 
@@ -72,19 +77,19 @@ def forecast_rows(inputs: Inputs) -> DataFrame:
 def forecast_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows, features and target of every forecast job."""
     inputs = Inputs(spark, data_dir)
-    return training_set(inputs.forecast_jobs, inputs.complete_readings).drop("pollutant")
+    return training_set(inputs.forecast_jobs, history(inputs)).drop("pollutant")
 
 
 def forecast_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job, the mean and population deviation used to standardise each feature."""
     inputs = Inputs(spark, data_dir)
-    return feature_scaling(job_moments(training_set(inputs.forecast_jobs, inputs.complete_readings)), ["station_code"])
+    return feature_scaling(job_moments(training_set(inputs.forecast_jobs, history(inputs))), ["station_code"])
 
 
 def forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job with history, the fitted model in unscaled units."""
     inputs = Inputs(spark, data_dir)
-    fitted = models(training_set(inputs.forecast_jobs, inputs.complete_readings))
+    fitted = models(training_set(inputs.forecast_jobs, history(inputs)))
     return fitted.select("station_code", "pollutant", "n", "intercept", *[f"b_{x}" for x in FEATURES])
 
 
@@ -103,8 +108,8 @@ def forecast_job_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     jobs = inputs.forecast_jobs
     # Count per station first (combined map-side), then join the small counts.
-    history = inputs.complete_readings.groupBy("station_code").agg(F.count(F.lit(1)).alias("history_rows"))
-    joined = jobs.join(history, "station_code", "left")
+    counts = history(inputs).groupBy("station_code").agg(F.count(F.lit(1)).alias("history_rows"))
+    joined = jobs.join(counts, "station_code", "left")
     known = F.col("pollutant").isin(POLLUTANT_NAMES)
     rows = F.coalesce(F.col("history_rows"), F.lit(0).cast("long"))
     return joined.select(
@@ -143,7 +148,7 @@ def forecast_horizon_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     jobs = inputs.forecast_jobs.where(F.col("pollutant").isin(POLLUTANT_NAMES)).select("station_code", "pollutant")
-    actual = inputs.complete_readings.join(jobs, "station_code").select(
+    actual = history(inputs).join(jobs, "station_code").select(
         "station_code", "ts", value_of("pollutant").alias("y")
     )
     scored = forecast_rows(inputs).join(actual, ["station_code", "ts"])
@@ -175,7 +180,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, year: int = 2023) -> D
     keep their precision.
     """
     inputs = Inputs(spark, data_dir)
-    train = training_set(inputs.forecast_jobs, inputs.complete_readings).withColumn(
+    train = training_set(inputs.forecast_jobs, history(inputs)).withColumn(
         "bucket", F.make_date(F.year("ts"), F.month("ts"), F.lit(1))
     )
     return backtest(spark, train, year)

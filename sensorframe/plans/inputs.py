@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorframe.operators import cleaning, lookups
 from sensorframe.operators.valid import band_labels, valid_from_labelled
 from sensorframe.sources import scan
+from sensorframe.sources.scan import POLLUTANT_COLUMNS
 from sensorframe.sources.tables import (
     ANOMALY_JOBS,
     FORECAST_JOBS,
@@ -69,6 +70,21 @@ class Inputs:
     def complete_readings(self) -> DataFrame:
         return cleaning.clean_readings_complete(self.clean_readings)
 
+    # Projected clean views for jobs that need a few columns only.
+    def readings_of(self, cols: list[str]) -> DataFrame:
+        """Clean readings restricted to ``record_id`` and ``cols``."""
+        return cleaning.clean_projection(self.readings, ["ts", "station_code"], cols)
+
+    def complete_of(self, cols: list[str]) -> DataFrame:
+        """Complete-case clean readings restricted to ``record_id``, ``cols`` and the six values."""
+        values = [c for c in POLLUTANT_COLUMNS if c not in cols]
+        return cleaning.drop_incomplete(self.readings_of([*cols, *values]), POLLUTANT_COLUMNS)
+
+    def log_of(self, cols: list[str], where=None) -> DataFrame:
+        """Clean log rows restricted to ``record_id`` and ``cols``; ``where`` filters before deduplicating."""
+        scanned = self.log if where is None else self.log.where(where)
+        return cleaning.clean_projection(scanned, ["ts", "station_code", "status"], cols)
+
     @cached_property
     def clean_log(self) -> DataFrame:
         return cleaning.clean_instrument_log(self.log)

@@ -17,6 +17,7 @@ from sensorframe.operators.cleaning import instrument_key_conflicts as _conflict
 from sensorframe.operators.cleaning import instrument_log_rejects as _log_rejects
 from sensorframe.operators.cleaning import readings_rejects as _readings_rejects
 from sensorframe.plans.inputs import Inputs
+from sensorframe.sources.scan import POLLUTANT_COLUMNS
 
 # Parameters of the published questions.
 Q1_POLLUTANT = "SO2"
@@ -95,12 +96,12 @@ def valid_readings_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings in long form, no status filter."""
-    return readings_long(Inputs(spark, data_dir).clean_readings)
+    return readings_long(Inputs(spark, data_dir).readings_of(["station_code", "ts", *POLLUTANT_COLUMNS]))
 
 
 def calendar_features_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar attributes of every clean reading."""
-    return calendar_features(Inputs(spark, data_dir).clean_readings)
+    return calendar_features(Inputs(spark, data_dir).readings_of(["ts"]))
 
 
 def band_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +134,7 @@ def _clean_log_where(inputs: Inputs, predicate) -> DataFrame:
     A copy matches exactly when its original does, so filtering first gives
     the same rows and shuffles only the matching ones.
     """
-    from sensorframe.operators.cleaning import clean_instrument_log
-
-    return clean_instrument_log(inputs.log.where(predicate))
+    return inputs.log_of(["station_code", "status"], where=predicate)
 
 
 def top_abnormal_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,12 +193,12 @@ def hourly_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_counts_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean log rows per station and status."""
-    return stats.status_counts_by_station(Inputs(spark, data_dir).clean_log)
+    return stats.status_counts_by_station(Inputs(spark, data_dir).log_of(["station_code", "status"]))
 
 
 def station_fault_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations ranked by abnormal and by not-normal log rows."""
-    return stats.station_fault_ranking(Inputs(spark, data_dir).clean_log)
+    return stats.station_fault_ranking(Inputs(spark, data_dir).log_of(["station_code", "status"]))
 
 
 def band_counts_by_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +226,7 @@ def station_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from sensorframe.functions.calendar import floor_hour
 
-    clean = Inputs(spark, data_dir).clean_readings
+    clean = Inputs(spark, data_dir).readings_of(["station_code", "ts"])
     per_hour = clean.groupBy("station_code", floor_hour("ts").alias("hour_ts")).agg(F.count(F.lit(1)).alias("rows"))
     month = F.make_date(F.year("hour_ts"), F.month("hour_ts"), F.lit(1))
     per_month = per_hour.groupBy("station_code", F.year("hour_ts").alias("year"), F.month("hour_ts").alias("month")).agg(
