@@ -75,10 +75,9 @@ def ingest_readings_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     scanned = scan_readings(
         batch.withColumns({"raw_date": F.col("measurement_date"), "raw_station": F.col("station_code")})
     )
-    value_cols = [c for c in scanned.columns if c != "record_id"]
-    grouped = scanned.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in value_cols]
-    )
+    # Copies share every column: grouping on all of them counts copies with a
+    # hash aggregate (first() over text columns would sort).
+    grouped = scanned.groupBy(*scanned.columns).agg(F.count(F.lit(1)).alias("copies"))
     seen = None
     for table in (out.clean, out.rejects):
         earlier = keyed_table.rows_before(spark, table, batch_id)
