@@ -239,6 +239,21 @@ def station_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exceedance_hours_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clock hours per pollutant, station and month whose valid hourly mean exceeds the bad limit.
+
+    The hourly means are one grouped aggregate; the limits (at most one row per
+    pollutant) are broadcast.
+    """
+    inputs = Inputs(spark, data_dir)
+    hourly = stats.hourly_station_means(inputs.valid_long)
+    limits = inputs.thresholds.select(F.col("item_name").alias("pollutant"), "bad")
+    over = hourly.join(F.broadcast(limits), "pollutant").where(F.col("mean") > F.col("bad"))
+    return over.groupBy("pollutant", "station_code", F.year("hour_ts").alias("year"), F.month("hour_ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"), F.max("mean").alias("max_mean")
+    )
+
+
 # The combined report.
 def air_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q1-Q6 as one record.

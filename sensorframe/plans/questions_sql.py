@@ -314,3 +314,11 @@ SELECT station_code, CAST(year(h) AS INTEGER) AS year, CAST(month(h) AS INTEGER)
 FROM (SELECT station_code, date_trunc('hour', ts) AS h, count(*) AS rows FROM ({CLEAN_READINGS_SQL}) GROUP BY 1, 2)
 GROUP BY 1, 2, 3
 """
+
+EXCEEDANCE_HOURS_BY_STATION_SQL = f"""
+SELECT h.pollutant, h.station_code, CAST(year(h.hour_ts) AS INTEGER) AS year, CAST(month(h.hour_ts) AS INTEGER) AS month,
+       count(*) AS hours, max(h.mean) AS max_mean
+FROM ({HOURLY_STATION_MEANS_SQL}) h JOIN ({POLLUTANT_THRESHOLDS_SQL}) t ON h.pollutant = t.item_name
+WHERE h.mean > t.bad
+GROUP BY 1, 2, 3, 4
+"""

@@ -43,6 +43,7 @@ PAIRS = [
     (q.band_counts_by_pollutant, s.BAND_COUNTS_BY_POLLUTANT_SQL),
     (q.band_counts_by_station_month, s.BAND_COUNTS_BY_STATION_MONTH_SQL),
     (q.station_month_completeness, s.STATION_MONTH_COMPLETENESS_SQL),
+    (q.exceedance_hours_by_station, s.EXCEEDANCE_HOURS_BY_STATION_SQL),
     (f.forecast_training_set, fs.FORECAST_TRAINING_SET_SQL),
     (f.forecast_feature_scaling, fs.FORECAST_FEATURE_SCALING_SQL),
     (f.forecast_models, fs.FORECAST_MODELS_SQL),
@@ -70,7 +71,7 @@ def test_query_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("query,sql", PAIRS[:34], ids=[p[0].__name__ for p in PAIRS[:34]])
+@pytest.mark.parametrize("query,sql", PAIRS[:35], ids=[p[0].__name__ for p in PAIRS[:35]])
 def test_query_matches_sql_on_odd_rows(spark, query, sql):
     from tests.conftest import data_root
 
