@@ -160,3 +160,25 @@ SELECT f.station_code, count(*) AS n, avg(abs(f.forecast - a.y)) AS mae, sqrt(av
 FROM ({HOURLY_FORECAST_SQL}) f JOIN ({_ACTUAL}) a ON f.station_code = a.station_code AND f.ts = a.ts
 GROUP BY f.station_code
 """
+
+INSTRUMENT_FAULT_EPISODES_SQL = f"""
+WITH bad AS (
+  SELECT station_code, item_code, hour_ts, status, pollutant FROM ({CLEAN_INSTRUMENT_KEYED_SQL}) WHERE status <> 0),
+hours AS (
+  SELECT station_code, item_code, hour_ts, max(pollutant) AS pollutant FROM bad GROUP BY 1, 2, 3),
+islands AS (
+  SELECT *, date_diff('hour', TIMESTAMP '1970-01-01 00:00:00', hour_ts)
+            - row_number() OVER (PARTITION BY station_code, item_code ORDER BY hour_ts) AS run FROM hours),
+runs AS (
+  SELECT station_code, item_code, run, max(pollutant) AS pollutant, min(hour_ts) AS start_hour,
+         max(hour_ts) AS end_hour, count(*) AS hours FROM islands GROUP BY 1, 2, 3),
+counts AS (
+  SELECT b.station_code, b.item_code, i.run, b.status, count(*) AS n
+  FROM bad b JOIN islands i ON b.station_code = i.station_code AND b.item_code = i.item_code AND b.hour_ts = i.hour_ts
+  GROUP BY 1, 2, 3, 4),
+dominant AS (
+  SELECT station_code, item_code, run, sum(n) AS n_records,
+         arg_max(status, n * 1000 - status) AS dominant_status FROM counts GROUP BY 1, 2, 3)
+SELECT r.station_code, r.item_code, r.pollutant, r.start_hour, r.end_hour, r.hours, d.n_records, d.dominant_status
+FROM runs r JOIN dominant d ON r.station_code = d.station_code AND r.item_code = d.item_code AND r.run = d.run
+"""

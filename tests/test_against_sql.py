@@ -56,6 +56,7 @@ PAIRS = [
     (anomaly.status_class_weights, fs.STATUS_CLASS_WEIGHTS_SQL),
     (anomaly.anomaly_horizon_hours, fs.ANOMALY_HORIZON_HOURS_SQL),
     (anomaly.item_status_rates, fs.ITEM_STATUS_RATES_SQL),
+    (anomaly.instrument_fault_episodes, fs.INSTRUMENT_FAULT_EPISODES_SQL),
     (upsert.upsert_clean_readings, s.CLEAN_READINGS_SQL),
     (upsert.upsert_instrument_keyed, s.CLEAN_INSTRUMENT_KEYED_SQL),
     (ingest.stream_clean_readings, s.CLEAN_READINGS_SQL),

@@ -67,3 +67,21 @@ def test_anomaly_outputs_follow_the_scores(spark, sf0001):
     assert sorted(docs) == sorted(jobs)
     assert sum(len(s) for s in docs.values()) == forecast.count()
     assert all(v != 0 for s in docs.values() for v in s.values())
+
+
+def test_fault_episodes_split_on_gaps(spark, tmp_path):
+    from tests import rows as R
+
+    def rec(i, when, status):
+        return {"record_id": i, "measurement_date": when, "station_code": "7", "item_code": "10", "instrument_status": status}
+
+    # Made-up log: faults at 01:00-02:59 (two records in 02:00), a normal 03:00, a fault at 05:00.
+    log = R.log(spark, [
+        rec(1, "2023-01-01 01:00", "9"), rec(2, "2023-01-01 02:00", "1"), rec(3, "2023-01-01 02:30", "1"),
+        rec(4, "2023-01-01 03:00", "0"), rec(5, "2023-01-01 05:00", "3"), rec(6, "2023-01-01 05:00", "9"),
+    ])
+    folder = str(tmp_path)
+    R.write_tables(spark, folder, R.readings(spark, []), log, R.pollutants(spark))
+    got = sorted((r.start_hour.hour, r.end_hour.hour, r.hours, r.n_records, r.dominant_status, r.pollutant)
+                 for r in anomaly.instrument_fault_episodes(spark, folder).collect())
+    assert got == [(1, 2, 2, 3, 1, "SO2"), (5, 5, 1, 1, 3, "SO2")]
