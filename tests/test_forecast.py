@@ -92,3 +92,30 @@ def test_hourly_forecast_equals_models_at_every_hour(spark, sf001):
         x = np.array([r.ts.hour, r.ts.weekday(), r.ts.month], dtype=float)
         value = max(m.intercept + x @ np.array([m.b_hour, m.b_day_of_week, m.b_month]), 0.0)
         assert abs(r.forecast - np.round(value, 2)) <= 0.01 + 1e-12
+
+
+def test_backtest_matches_brute_force_refits(spark, sf001):
+    train = forecast.forecast_training_set(spark, sf001).collect()
+    by_station = {}
+    for r in train:
+        by_station.setdefault(r.station_code, []).append(r)
+    got = {(r.station_code, r.month): r for r in forecast.forecast_backtest(spark, sf001).collect()}
+    expected = {}
+    for station, rows in by_station.items():
+        for month in range(1, 13):
+            start = dt.datetime(2023, month, 1)
+            before = [r for r in rows if r.ts < start]
+            inside = [r for r in rows if r.ts.year == 2023 and r.ts.month == month]
+            if not before or not inside:
+                continue
+            x = np.array([[r.hour, r.day_of_week, r.month] for r in before], dtype=float)
+            y = np.array([r.y for r in before])
+            at = np.array([[r.hour, r.day_of_week, r.month] for r in inside], dtype=float)
+            pred = np.round(np.clip(_lstsq_predict(x, y, at), 0, None), 2)
+            err = pred - np.array([r.y for r in inside])
+            expected[(station, month)] = (len(before), len(inside), np.abs(err).mean(), np.sqrt((err ** 2).mean()))
+    assert set(got) == set(expected)
+    for key, (n_train, n_test, mae, rmse) in expected.items():
+        r = got[key]
+        assert (r.n_train, r.n_test) == (n_train, n_test)
+        assert abs(r.mae - mae) <= 0.01 + 1e-9 and abs(r.rmse - rmse) <= 0.01 + 1e-9
