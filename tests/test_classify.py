@@ -85,3 +85,14 @@ def test_fault_episodes_split_on_gaps(spark, tmp_path):
     got = sorted((r.start_hour.hour, r.end_hour.hour, r.hours, r.n_records, r.dominant_status, r.pollutant)
                  for r in anomaly.instrument_fault_episodes(spark, folder).collect())
     assert got == [(1, 2, 2, 3, 1, "SO2"), (5, 5, 1, 1, 3, "SO2")]
+
+
+def test_split_shares_on_the_log(spark, sf001):
+    rows = anomaly.split_rows(anomaly.Inputs(spark, sf001))
+    total = rows.count()
+    assert total >= 10000
+    assert abs(rows.where("part = 'test'").count() / total - 0.2) <= 0.01
+    per = rows.groupBy("status").agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("part") == "test").cast("double")).alias("share"))
+    for r in per.collect():
+        if r.n >= 1000:
+            assert abs(r.share - 0.2) <= 0.05
