@@ -15,12 +15,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from sensorframe.llm.words import pieces, text_bytes
 from sensorframe.session import run_dir
 
 BLOCK_BYTES = 16_000_000
 SHARD_BYTES = 16_000_000
+SHARD_BITS = np.uint64((1 << 24) - 1)
+
+REQUEST = "shard int, block long, body binary"
+_REQUEST = pa.schema({"shard": pa.int32(), "block": pa.int64(), "body": pa.binary()})
 
 
 def _stored(table: pa.Table) -> bytes:
@@ -31,19 +36,23 @@ def _stored(table: pa.Table) -> bytes:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays as one compressed binary, byte planes apart so that small numbers shrink."""
-    planes = [np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in arrays]
-    return _stored(pa.table({"kind": [a.dtype.str for a in arrays], "planes": pa.array(planes, pa.large_binary())}))
+    """Arrays as one compressed binary: byte planes apart, and the steps instead of sorted keys."""
+    rising = [a.dtype == np.uint64 and bool((a[1:] >= a[:-1]).all()) for a in arrays]
+    held = [np.diff(a, prepend=np.uint64(0)) if up else np.ascontiguousarray(a) for a, up in zip(arrays, rising, strict=True)]
+    planes = [a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in held]
+    return _stored(pa.table({"kind": [a.dtype.str for a in arrays], "rising": rising,
+                             "planes": pa.array(planes, pa.large_binary())}))
 
 
 def unpack(data: bytes) -> list[np.ndarray]:
     """The arrays given to :func:`pack`."""
     table = pa.ipc.open_stream(data).read_all()
     out = []
-    for kind, planes in zip(table["kind"].to_pylist(), table["planes"], strict=True):
+    for kind, up, planes in zip(*(table[c].to_pylist() for c in ("kind", "rising")), table["planes"], strict=True):
         flat = np.frombuffer(planes.as_buffer() or b"", np.uint8)
         size = np.dtype(kind).itemsize
-        out.append(np.ascontiguousarray(flat.reshape(size, len(flat) // size).T).view(kind).ravel())
+        array = np.ascontiguousarray(flat.reshape(size, len(flat) // size).T).view(kind).ravel()
+        out.append(np.cumsum(array, dtype=array.dtype) if up else array)
     return out
 
 
@@ -91,40 +100,43 @@ def shard_count(documents: DataFrame, text: str = "text") -> int:
     return max(1, -(-size // SHARD_BYTES))
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each shard the positions of its keys, in order."""
-    shard = ((keys >> np.uint64(40)) % np.uint64(shards)).astype(np.int32)
-    order = np.argsort(shard, kind="stable")
-    bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-    for s in range(shards):
-        if bounds[s] < bounds[s + 1]:
-            yield s, order[bounds[s]:bounds[s + 1]]
+def _dealt(block: int, keys: np.ndarray, arrays: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
+    """One request row for every shard that holds some of the keys."""
+    shard = (keys & SHARD_BITS) % np.uint64(shards)
+    order = np.argsort(shard.astype(np.int32), kind="stable")
+    bounds = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+    for i in np.flatnonzero(np.diff(bounds)):
+        at = order[bounds[i]:bounds[i + 1]]
+        yield pa.record_batch({"shard": pa.array([i], pa.int32()), "block": pa.array([block], pa.int64()),
+                               "body": pa.array([pack(*(a[at] for a in arrays))], pa.binary())})
 
 
-REQUEST = "shard int, block long, body binary"
+def _answers_of(table: pa.Table) -> dict[int, list[np.ndarray]]:
+    return {s: unpack(x.as_buffer()) for s, x in zip(table["shard"].to_pylist(), table["body"], strict=True)}
 
 
-def requests(blocks: DataFrame, shards: int, keys: Callable[[pa.Table], list[np.ndarray]]) -> DataFrame:
-    """Each block's keys, dealt to shards; ``keys`` returns a key array and its companions."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, body in zip(batch["block"].to_pylist(), batch["body"], strict=True):
-                yield from dealt(block, keys(documents_of(body.as_buffer())), shards)
+def requests(blocks: DataFrame, shards: int, ask: Callable, replies: DataFrame | None = None) -> DataFrame:
+    """Each block's keys, dealt to shards by their low 24 bits.
 
-    return blocks.mapInArrow(ask, REQUEST)
+    ``ask(documents)``, or ``ask(documents, answers)`` where earlier ``replies``
+    are given, returns the keys and the arrays to send, which run along them.
+    """
+    if replies is not None:
+        return _with(blocks, replies, lambda block, documents, got: pa.Table.from_batches(
+            _dealt(block, *ask(documents, got), shards), _REQUEST), REQUEST)
 
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, body in zip(batch["block"].to_pylist(), batch["body"], strict=True):
+                yield from _dealt(block, *ask(documents_of(body.as_buffer())), shards)
 
-def dealt(block: int, arrays: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    """One request row for every shard that holds some of the keys ``arrays[0]``."""
-    for shard, at in by_shard(arrays[0], shards):
-        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int64()),
-                               "body": pa.array([pack(*(a[at] for a in arrays))], pa.binary())})
+    return blocks.mapInArrow(each, REQUEST)
 
 
 def answers(asked: DataFrame, answer: Callable[[list[list[np.ndarray]]], list[tuple[np.ndarray, ...]]]) -> DataFrame:
     """Bring each shard's requests together and return an answer to every block.
 
-    ``answer`` gets the unpacked requests of one shard and returns as many tuples of arrays.
+    ``answer`` gets the arrays of all requests to one shard and returns as many tuples of arrays.
     """
     def reply(table: pa.Table) -> pa.Table:
         found = answer([unpack(x.as_buffer()) for x in table["body"]])
@@ -134,12 +146,14 @@ def answers(asked: DataFrame, answer: Callable[[list[list[np.ndarray]]], list[tu
     return asked.groupBy("shard").applyInArrow(reply, REQUEST)
 
 
-def with_answers(blocks: DataFrame, replies: DataFrame, use: Callable, schema: str) -> DataFrame:
-    """Give every block its answers: ``use(block, documents, {shard: arrays})`` returns a table."""
+def with_answers(blocks: DataFrame, replies: DataFrame, use: Callable, schema: StructType | str) -> DataFrame:
+    """Rows made from every block and its answers: ``use(documents, {shard: arrays})`` returns a table."""
+    return _with(blocks, replies, lambda _, documents, got: use(documents, got), schema)
+
+
+def _with(blocks: DataFrame, replies: DataFrame, use: Callable, schema: StructType | str) -> DataFrame:
     def joined(left: pa.Table, right: pa.Table) -> pa.Table:
-        got = {s: unpack(x.as_buffer()) for s, x in zip(right["shard"].to_pylist(), right["body"], strict=True)}
-        parts = [use(block, documents_of(body.as_buffer()), got)
-                 for block, body in zip(left["block"].to_pylist(), left["body"], strict=True)]
-        return pa.concat_tables(parts)
+        return pa.concat_tables([use(block, documents_of(body.as_buffer()), _answers_of(right))
+                                 for block, body in zip(left["block"].to_pylist(), left["body"], strict=True)])
 
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(joined, schema)
