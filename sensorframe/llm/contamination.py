@@ -2,8 +2,9 @@
 
 The index holds one posting (document, position, term) for every corpus word
 that any benchmark item uses. Each benchmark window starts from the postings of
-its rarest term; the other terms' lists are shifted by their distance to it and
-intersected, which leaves the places where the whole window stands.
+its rarest term; the other terms' lists, the second rarest first, are shifted by
+their distance to it and intersected, which leaves the places where the whole
+window stands.
 """
 
 from __future__ import annotations
@@ -51,24 +52,33 @@ def phrase_places(documents: DataFrame, phrases: DataFrame, slop: int) -> DataFr
     index = written(_postings(documents, written(parts.select("word", "term").distinct(), "terms")), "postings")
     counted = parts.drop("word").join(index.groupBy("term").count(), "term")
     anchors = written(counted.groupBy("phrase_id", "size").agg(
-        F.count("*").alias("known"), F.min_by(F.struct("term", "offset"), F.struct("count", "offset")).alias("rarest"),
-        F.collect_list(F.struct("offset", "term")).alias("parts")).where("known = size")
-        .select("phrase_id", "size", F.col("rarest.term").alias("term"), F.col("rarest.offset").alias("offset"), "parts"),
+        F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("parts")).where("size(parts) = size"),
         "anchors")
-    started = index.join(anchors, "term").select(
-        "document", (F.col("position") - F.col("offset")).alias("start"), "phrase_id", "size",
-        F.col("offset").alias("rarest"), F.explode("parts").alias("part"))
-    shifts = F.when(F.col("part.offset") == F.col("rarest"), F.array(F.lit(0))).otherwise(
+    places = index.select(F.xxhash64("document", "position", "term").alias("place"))
+    found = index.join(anchors.select("phrase_id", F.col("parts")[0]["term"].alias("term"),
+                                      F.col("parts")[0]["offset"].alias("offset")), "term") \
+        .select("document", (F.col("position") - F.col("offset")).alias("start"), "phrase_id")
+    started = _intersected(found, anchors, places, 2, slop).select("document", "start", "phrase_id")
+    return _intersected(started, anchors, places, 63, slop)
+
+
+def _intersected(found: DataFrame, anchors: DataFrame, places: DataFrame, lists: int, slop: int) -> DataFrame:
+    """The starts at which the phrase's ``lists`` rarest words all have a posting, up to ``slop`` places off."""
+    parts = anchors.select("phrase_id", F.least("size", F.lit(lists)).alias("size"), F.col("parts")[0].alias("rarest"),
+                           F.explode(F.slice("parts", 1, lists)).alias("part"))
+    shifts = F.when(F.col("part") == F.col("rarest"), F.array(F.lit(0))).otherwise(
         F.array(*[F.lit(i) for i in range(-slop, slop + 1)]))
-    wanted = started.select("document", "start", "phrase_id", "size", "part", F.explode(shifts).alias("shift")).select(
-        "document", "start", "phrase_id", "size", "shift", F.col("part.offset").alias("offset"),
-        (F.col("start") + F.col("part.offset") + F.col("shift")).alias("position"), F.col("part.term").alias("term"))
+    wanted = parts.select("phrase_id", "size", F.col("part.offset").alias("offset"), F.col("part.term").alias("term"),
+                          F.explode(shifts).alias("shift"))
+    place = F.xxhash64("document", (F.col("start") + F.col("offset") + F.col("shift")).alias("position"), "term")
     bit = F.expr("shiftleft(1L, offset)")
-    met = wanted.join(index, ["document", "position", "term"]).groupBy("document", "start", "phrase_id", "size").agg(
-        F.bit_count(F.bit_or(F.when(F.col("shift") == 0, bit).otherwise(F.lit(0)))).alias("in_place"),
-        F.bit_count(F.bit_or(bit)).alias("near"))
-    return met.where("near = size").select("document", "start", "phrase_id", "size",
-                                           (F.col("in_place") == F.col("size")).alias("exact"))
+    return found.join(wanted, "phrase_id").select("document", "start", "phrase_id", "size", "offset", "shift",
+                                                  place.alias("place")) \
+        .join(places, "place").groupBy("document", "start", "phrase_id", "size").agg(
+            F.bit_count(F.bit_or(F.when(F.col("shift") == 0, bit).otherwise(F.lit(0)))).alias("in_place"),
+            F.bit_count(F.bit_or(bit)).alias("near")) \
+        .where("near = size").select("document", "start", "phrase_id", "size",
+                                     (F.col("in_place") == F.col("size")).alias("exact"))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 1,
