@@ -17,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from sensorframe.llm.cells import class_counts, logistic_curve
 from sensorframe.llm.tables import corpus_table
 from sensorframe.llm.words import PUNCTUATION, split_words
 
 # Tokens are hashed into this many cells, which bounds the model at 8 MB for any corpus.
 CELLS = 1 << 20
-SLICES = 64
 PRIOR = 20.0
 COST = 0.7
 SIGNIFICANT = 0.01
@@ -75,30 +75,6 @@ def _cells(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return (words.hashes & np.uint64(CELLS - 1)).astype(np.int64), words.offsets
 
 
-def _token_counts(labelled: DataFrame) -> np.ndarray:
-    """Tokens per cell in clean and in toxic texts (text, toxic), summed slice by slice."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, CELLS), np.int64)
-        for batch in batches:
-            cells, offsets = _cells(batch["text"])
-            toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
-            counts += np.bincount(toxic * CELLS + cells, minlength=2 * CELLS).reshape(2, CELLS)
-        if counts.any():
-            yield pa.record_batch({"slice": pa.array(range(SLICES), pa.int32()), "counts": pa.array(
-                [part.tobytes() for part in np.split(counts.ravel(), SLICES)], pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(x.as_buffer(), np.int64) for x in table["counts"]], axis=0)
-        return pa.table({"slice": table["slice"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    rows = labelled.mapInArrow(count, "slice int, counts binary").groupBy("slice") \
-        .applyInArrow(add, "slice int, counts binary").collect()
-    counts = np.zeros((SLICES, 2 * CELLS // SLICES), np.int64)
-    for row in rows:
-        counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
-    return counts.reshape(2, CELLS)
-
-
 def token_scores(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float, float]:
     """Scores of all cells with the decay and scale of their extreme-value law.
 
@@ -167,22 +143,11 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """
     labelled = labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
     aside = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    clean, toxic = _token_counts(labelled.where(~aside))
+    clean, toxic = class_counts(labelled.where(~aside), "text", "toxic", _cells, CELLS)
     model = ToxicityModel(*token_scores(clean, toxic))
     level = F.round(F.least(F.greatest("evidence", F.lit(-20.0)), F.lit(60.0)) * 5) / 5
     rows = _with_evidence(labelled.where(aside), model, "text", ["toxic"]).groupBy(level.alias("level"), "toxic").count().collect()
-    if len({r["toxic"] for r in rows}) < 2:
-        model.slope, model.offset = 0.0, 10.0 if rows and rows[0]["toxic"] else -10.0
-        return model
-    x, y, n = (np.array([r[c] for r in rows], float) for c in ("level", "toxic", "count"))
-    beta = np.zeros(2)
-    design = np.stack([x, np.ones_like(x)])
-    for _ in range(100):
-        p = 1 / (1 + np.exp(-np.clip(beta @ design, -30, 30)))
-        slope = design @ (n * (y - p)) - 1e-2 * beta
-        step = np.linalg.solve((design * (n * p * (1 - p))) @ design.T + 1e-2 * np.eye(2), slope)
-        beta += np.clip(step, -2, 2)
-    model.slope, model.offset = float(beta[0]), float(beta[1])
+    model.slope, model.offset = logistic_curve([(r["level"], r["toxic"], r["count"]) for r in rows])
     return model
 
 
