@@ -108,7 +108,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     items = exact.select("document", "phrase_id").distinct().join(windows.select("phrase_id", "item"), "phrase_id") \
         .select("document", "item").distinct().groupBy("document").agg(F.sort_array(F.collect_set("item")).alias("items"))
     near = places.where("not exact").groupBy("document").agg(F.count("*").alias("n_near"))
-    found = hit.join(items, "document", "left").join(near, "document", "full")
+    found = written(hit.join(items, "document", "left").join(near, "document", "full"), "found")
     rows = documents.select(F.struct(*kept).alias("row"), key.alias("document"),
                             F.size(words_of(text_column)).cast("long").alias("n_words"))
     return rows.join(found, "document", "left").select(

@@ -10,6 +10,8 @@ maximal exact repeat.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -67,13 +69,45 @@ def _probes(words: Words, block: int, window: int) -> tuple[np.ndarray, np.ndarr
     return at, keys, np.where((at - words.offsets[text]) % block == 0, IN_BLOCK, np.uint8(0))
 
 
-def _candidates(words: Words, block: int, window: int, found: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows around the probes that hit: positions and hashes."""
-    at, keys, _ = _probes(words, block, window)
-    hit = at[member(_short(keys, shards), found)]
-    near = _reached(len(words.hashes), np.maximum(hit - (window - block), 0), hit + 1)
+def repeated_windows(blocks: DataFrame, text: str, shards: int, window: int, length: int, seeds: Callable) -> DataFrame:
+    """Answers to every block: the hashes of its windows that start more than once in the corpus.
+
+    ``seeds(words)`` returns positions, hashes of the ``length`` words from there,
+    and flags; only windows around a seed that occurs twice, and at least once
+    with ``IN_BLOCK``, are compared in full.
+    """
+    def probe(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+        _, keys, flags = seeds(split_words(table[text]))
+        keys, flags = flagged(keys, flags)
+        return keys, [_short(keys, shards), flags]
+
+    def repeated(asked: list[list[np.ndarray]], needs: np.uint8) -> list[tuple[np.ndarray]]:
+        keys, flags = flagged(np.concatenate([a[0] for a in asked]), np.concatenate([a[1] for a in asked]))
+        found = keys[flags & needs == needs]
+        return [(a[0][member(a[0], found)],) for a in asked]
+
+    def compare(table: pa.Table, got: dict[int, list[np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
+        words = split_words(table[text])
+        at, keys, _ = seeds(words)
+        hit = at[member(_short(keys, shards), _joined(got))]
+        near = _reached(len(words.hashes), np.maximum(hit - (window - length), 0), hit + 1)
+        at, keys = windows(words, window)
+        keys, flags = flagged(keys[near[at]], np.zeros(int(near[at].sum()), np.uint8))
+        return keys, [keys, flags]
+
+    hits = answers(requests(blocks, shards, probe), lambda asked: repeated(asked, IN_BLOCK | TWICE))
+    return answers(requests(blocks, shards, compare, hits), lambda asked: repeated(asked, TWICE))
+
+
+def _joined(got: dict[int, list[np.ndarray]]) -> np.ndarray:
+    return np.sort(np.concatenate([np.zeros(0, np.uint64), *(x[0] for x in got.values())]))
+
+
+def covered(words: Words, window: int, got: dict[int, list[np.ndarray]]) -> np.ndarray:
+    """Which words lie in a repeated window."""
     at, keys = windows(words, window)
-    return at[near[at]], keys[near[at]]
+    at = at[member(keys, _joined(got))]
+    return _reached(len(words.hashes), at, at + window)
 
 
 def _cut(words: Words, texts: pa.ChunkedArray, removed: np.ndarray) -> pa.Array:
@@ -105,35 +139,13 @@ def remove_repeats(documents: DataFrame, window: int = 35, text: str = "text") -
     shards = shard_count(documents, text)
     blocks = write_blocks(documents, documents.columns, text)
 
-    def probe(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-        _, keys, flags = _probes(split_words(table[text]), block, window)
-        keys, flags = flagged(keys, flags)
-        return keys, [_short(keys, shards), flags]
-
-    def repeated(asked: list[list[np.ndarray]], needs: np.uint8) -> list[tuple[np.ndarray]]:
-        keys, flags = flagged(np.concatenate([a[0] for a in asked]), np.concatenate([a[1] for a in asked]))
-        found = keys[flags & needs == needs]
-        return [(a[0][member(a[0], found)],) for a in asked]
-
-    hits = answers(requests(blocks, shards, probe), lambda asked: repeated(asked, IN_BLOCK | TWICE))
-
-    def compare(table: pa.Table, got: dict[int, list[np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
-        found = np.sort(np.concatenate([np.zeros(0, np.uint64), *(x[0] for x in got.values())]))
-        _, keys = _candidates(split_words(table[text]), block, window, found, shards)
-        keys, flags = flagged(keys, np.zeros(len(keys), np.uint8))
-        return keys, [keys, flags]
-
-    again = answers(requests(blocks, shards, compare, hits), lambda asked: repeated(asked, TWICE))
-
+    again = repeated_windows(blocks, text, shards, window, block, lambda words: _probes(words, block, window))
     fields = [f for f in documents.schema if f.name not in ("n_words", "n_removed")]
     schema = T.StructType([*fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def cut(table: pa.Table, got: dict[int, list[np.ndarray]]) -> pa.Table:
         words = split_words(table[text])
-        found = np.sort(np.concatenate([np.zeros(0, np.uint64), *(x[0] for x in got.values())]))
-        at, keys = windows(words, window)
-        at = at[member(keys, found)]
-        removed = _reached(len(words.hashes), at, at + window)
+        removed = covered(words, window, got)
         total = np.concatenate([[0], np.cumsum(removed)])
         columns = {f.name: table[f.name] for f in fields}
         columns[text] = _cut(words, table[text], removed)
