@@ -100,17 +100,32 @@ def shard_count(documents: DataFrame, text: str = "text") -> int:
     return max(1, -(-size // SHARD_BYTES))
 
 
-def _dealt(block: int, keys: np.ndarray, arrays: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    """One request row for every shard that holds some of the keys."""
+def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The shards that hold some of the keys, each with its keys' positions in order."""
     shard = (keys & SHARD_BITS) % np.uint64(shards)
     order = np.argsort(shard.astype(np.int32), kind="stable")
     bounds = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
     for i in np.flatnonzero(np.diff(bounds)):
-        at = order[bounds[i]:bounds[i + 1]]
+        yield int(i), order[bounds[i]:bounds[i + 1]]
+
+
+def _dealt(block: int, keys: np.ndarray, arrays: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
+    """One request row for every shard that holds some of the keys."""
+    for i, at in by_shard(keys, shards):
         yield pa.record_batch({"shard": pa.array([i], pa.int32()), "block": pa.array([block], pa.int64()),
                                "body": pa.array([pack(*(a[at] for a in arrays))], pa.binary())})
 
 
+def in_order(keys: np.ndarray, shards: int, got: dict[int, list[np.ndarray]]) -> list[np.ndarray]:
+    """Answers that run along the requests, put back beside the ``keys`` they were asked for."""
+    out: list[np.ndarray] = []
+    for i, at in by_shard(keys, shards):
+        out = out or [np.zeros(len(keys), a.dtype) for a in got[i]]
+        for whole, part in zip(out, got[i], strict=True):
+            whole[at] = part
+    return out
+
+
 def _answers_of(table: pa.Table) -> dict[int, list[np.ndarray]]:
     return {s: unpack(x.as_buffer()) for s, x in zip(table["shard"].to_pylist(), table["body"], strict=True)}
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 SLICES = 64
 
@@ -42,6 +42,16 @@ def class_counts(rows: DataFrame, text: str, label: str, cells_of: Callable, cel
     return counts.reshape(2, cells)
 
 
+def bounded_sample(rows: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
+    """All distinct rows with a key, or about ``most`` of them, taken by the key's hash.
+
+    Training lists (ids, labels) so bounded can be sent to every task, and texts stay where they are.
+    """
+    rows = rows.where(F.col(key).isNotNull()).distinct()
+    share = most / max(most, rows.count())
+    return F.broadcast(rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20))))
+
+
 def logistic_curve(histogram: list[tuple[float, int, int]]) -> tuple[float, float]:
     """Slope and offset of the logistic curve through (level, class, count) rows.
 

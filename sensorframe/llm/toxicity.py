@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from sensorframe.llm.cells import class_counts, logistic_curve
+from sensorframe.llm.cells import bounded_sample, class_counts, logistic_curve
 from sensorframe.llm.tables import corpus_table
 from sensorframe.llm.words import PUNCTUATION, split_words
 
@@ -171,16 +171,10 @@ def held_out(id_column: str | Column, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) % folds == 0
 
 
-def training_texts(documents: DataFrame, labels: DataFrame, folds: int = 5, most: int = 1_000_000) -> DataFrame:
-    """(text, toxic) of the labelled documents outside the held-out part.
-
-    Of more than ``most`` labels, about that many are taken by the hash of their
-    ids. That bounds the list which every task gets (16 MB), so texts stay where they are.
-    """
-    known = labels.where(~held_out("doc_id", folds) & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
-    share = most / max(most, labels.count())
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return documents.join(F.broadcast(known), "doc_id").select("text", "toxic")
+def training_texts(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
+    """(text, toxic) of the labelled documents outside the held-out part, about a million at most."""
+    known = labels.where(~held_out("doc_id", folds) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    return documents.join(bounded_sample(known, "doc_id"), "doc_id").select("text", "toxic")
 
 
 def toxicity_table(spark: SparkSession, data_dir: str) -> DataFrame:
