@@ -21,20 +21,16 @@ def clip_non_negative(c: Column) -> Column:
     return F.when(c < 0, F.lit(0.0)).otherwise(c)
 
 
-# Scale that keeps parsed readings exact: export values carry a few decimals,
-# and ten recover them from their binary doubles.
-EXACT_DECIMAL = "decimal(20,10)"
-
-
-def exact_mean(c: Column) -> Column:
-    """Mean computed on decimals, so the sum is exact and independent of row order.
+def round_mean_half_even(mean: Column, digits: int) -> Column:
+    """Round a mean half to even at ``digits`` decimals, however its sum was put together.
 
-    A float sum depends on the order in which partitions meet, which can move
-    a mean that lies exactly on a rounding tie to either side.
+    A sum of doubles depends on the order of its parts in the last bits, which
+    could move a mean on a rounding tie to either side; those bits go first.
     """
-    return F.avg(c.cast(EXACT_DECIMAL))
+    scale = float(10**digits)
+    return F.rint(F.bround(mean * F.lit(scale), 6)) / F.lit(scale)
 
 
-def round_mean_half_even(mean: Column, digits: int) -> Column:
-    """Round a decimal mean half to even at ``digits`` decimals and return a double."""
-    return F.bround(mean, digits).cast("double")
+def significant(c: Column, digits: int = 12) -> Column:
+    """A double cut to ``digits`` significant digits, so that equal statistics compare equal."""
+    return F.format_string(f"%.{digits - 1}e", c).cast("double")

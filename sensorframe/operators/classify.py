@@ -61,7 +61,7 @@ def weighted_cells(train: DataFrame, label: str = "status") -> DataFrame:
     """
     from sensorframe.session import checkpointed
 
-    cells = checkpointed(train.groupBy(*FEATURES, label).agg(F.count(F.lit(1)).alias("rows")).coalesce(1))
+    cells = checkpointed(train.groupBy(*FEATURES, label).agg(F.count(F.lit(1)).alias("rows")).repartition(1))
     weights = _weights_of(cells.groupBy(label).agg(F.sum("rows").alias("n")), label).select(label, "weight")
     return cells.join(F.broadcast(weights), label).select(
         *[F.col(x).cast("double").alias(x) for x in FEATURES], F.col(label).cast("string").alias("label_text"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.calendar import calendar_day, floor_hour, season
-from sensorframe.functions.numeric import exact_mean, round_mean_half_even
+from sensorframe.functions.numeric import round_mean_half_even, significant
 from sensorframe.operators.lookups import pollutant_frame
 from sensorframe.operators.valid import BANDS
 
@@ -23,21 +23,15 @@ def daily_station_means(valid: DataFrame) -> DataFrame:
     )
 
 
-def _daily_exact_means(valid: DataFrame) -> DataFrame:
-    return valid.groupBy("pollutant", "station_code", calendar_day("ts").alias("day")).agg(
-        exact_mean(F.col("value")).alias("mean")
-    )
-
-
 def mean_of_daily_means(valid: DataFrame, pollutant: str, digits: int = 5) -> DataFrame:
     """Unweighted mean of one pollutant's station-day means, rounded; 0.0 when empty."""
-    daily = _daily_exact_means(valid.where(F.col("pollutant") == pollutant))
+    daily = daily_station_means(valid.where(F.col("pollutant") == pollutant))
     return daily.agg(F.coalesce(round_mean_half_even(F.avg("mean"), digits), F.lit(0.0)).alias("q1"))
 
 
 def mean_of_daily_means_by_pollutant(spark: SparkSession, valid: DataFrame, digits: int = 5) -> DataFrame:
     """Unweighted mean of station-day means for each of the six pollutants, with day counts."""
-    per = _daily_exact_means(valid).groupBy("pollutant").agg(
+    per = daily_station_means(valid).groupBy("pollutant").agg(
         F.avg("mean").alias("value"), F.count(F.lit(1)).alias("n_days")
     )
     return pollutant_frame(spark).join(F.broadcast(per), "pollutant", "left").select(
@@ -50,7 +44,7 @@ def mean_of_daily_means_by_pollutant(spark: SparkSession, valid: DataFrame, digi
 def seasonal_means(valid: DataFrame) -> DataFrame:
     """Pooled mean per (pollutant, station, season) over all years, rounded to 5 digits."""
     return valid.groupBy("pollutant", "station_code", season(F.month("ts")).alias("season")).agg(
-        round_mean_half_even(exact_mean(F.col("value")), 5).alias("mean"), F.count(F.lit(1)).alias("n")
+        round_mean_half_even(F.avg("value"), 5).alias("mean"), F.count(F.lit(1)).alias("n")
     )
 
 
@@ -60,7 +54,7 @@ def station_seasonal_means(spark: SparkSession, valid: DataFrame, pollutant: str
     present = (
         valid.where((F.col("pollutant") == pollutant) & (F.col("station_code") == station))
         .groupBy(season(F.month("ts")).alias("season"))
-        .agg(round_mean_half_even(exact_mean(F.col("value")), 5).alias("mean"))
+        .agg(round_mean_half_even(F.avg("value"), 5).alias("mean"))
     )
     seasons = spark.createDataFrame([(s,) for s in ["1", "2", "3", "4"]], "season string")
     # At most four rows on each side: the present seasons decide whether defaults apply.
@@ -93,21 +87,21 @@ def hourly_station_means(valid: DataFrame) -> DataFrame:
     )
 
 
-def _argmax_hour(sd: DataFrame):
-    # Largest deviation first, earliest hour on a tie.
-    return F.max_by("hour", F.struct(F.col("sd"), -F.col("hour")))
+def largest_hour():
+    """The hour with the largest deviation ``sd``, the earliest on a tie."""
+    return F.max_by("hour", F.struct(significant(F.col("sd")), -F.col("hour")))
 
 
 def most_variable_hour(valid: DataFrame, pollutant: str) -> DataFrame:
     """The hour whose values have the largest sample deviation; 0 when no hour has one."""
     sd = hourly_stddev(valid.where(F.col("pollutant") == pollutant)).where(F.col("sd").isNotNull())
-    return sd.agg(F.coalesce(_argmax_hour(sd), F.lit(0)).alias("hour"))
+    return sd.agg(F.coalesce(largest_hour(), F.lit(0)).alias("hour"))
 
 
 def most_variable_hour_by_pollutant(spark: SparkSession, valid: DataFrame) -> DataFrame:
     """For each of the six pollutants, the most variable hour and its deviation."""
     sd = hourly_stddev(valid).where(F.col("sd").isNotNull())
-    best = sd.groupBy("pollutant").agg(_argmax_hour(sd).alias("hour"), F.max("sd").alias("sd"))
+    best = sd.groupBy("pollutant").agg(largest_hour().alias("hour"), F.max("sd").alias("sd"))
     return pollutant_frame(spark).join(F.broadcast(best), "pollutant", "left").select(
         "pollutant", F.coalesce(F.col("hour"), F.lit(0)).alias("hour"), "sd"
     )

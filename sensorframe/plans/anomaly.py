@@ -16,6 +16,7 @@ from sensorframe.operators.classify import ForestSettings
 from sensorframe.operators.horizon import calendar_columns, hourly_grid_aligned, with_key_text
 from sensorframe.plans.forecast import series_by_station
 from sensorframe.plans.inputs import Inputs
+from sensorframe.sources.tables import INSTRUMENT_LOG, POLLUTANTS, files_state
 
 KEY = ["ts", "station_code", "item_code"]
 
@@ -29,8 +30,8 @@ def split_rows(inputs: Inputs) -> DataFrame:
     return classify.holdout_split(training_rows(inputs), KEY)
 
 
-# Fitted forests kept per application, data folder and settings, so the
-# scoring jobs of one session share one fit.
+# Fitted forests kept per application, state of the log's files and settings, so
+# the scoring jobs of one session share one fit until the log changes.
 _FITTED: dict[tuple, tuple] = {}
 
 
@@ -44,13 +45,14 @@ def fitted_lookup(inputs: Inputs, settings: ForestSettings | None = None):
     from sensorframe.session import checkpointed
 
     settings = settings or ForestSettings()
-    key = (inputs.spark.sparkContext.applicationId, inputs.data_dir, settings.key())
+    key = (inputs.spark.sparkContext.applicationId, files_state(inputs.spark, inputs.data_dir, INSTRUMENT_LOG),
+           files_state(inputs.spark, inputs.data_dir, POLLUTANTS), settings.key())
+    rows = split_rows(inputs)
     if key not in _FITTED:
-        rows = split_rows(inputs)
         model = classify.fit_status_forest(rows.where(F.col("part") == "train"), settings)
         lookup = checkpointed(classify.cell_predictions(inputs.spark, model))
-        _FITTED[key] = (model, lookup, rows)
-    return _FITTED[key]
+        _FITTED[key] = (model, lookup)
+    return *_FITTED[key], rows
 
 
 def horizon(inputs: Inputs) -> DataFrame:

@@ -275,9 +275,8 @@ def air_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_groups(valid: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Per question, the groups its answer aggregates, with exact means, deviations and counts."""
+    """Per question, the groups its answer aggregates, with means, deviations and counts."""
     from sensorframe.functions.calendar import calendar_day, season
-    from sensorframe.functions.numeric import exact_mean
     from sensorframe.operators.valid import band_of
 
     limits = thresholds.where(F.col("item_name") == Q6_POLLUTANT).select(
@@ -296,7 +295,7 @@ def question_groups(valid: DataFrame, thresholds: DataFrame) -> DataFrame:
         F.when(p == Q6_POLLUTANT, band_of()).alias("band"),
     ).where((p != Q6_POLLUTANT) | F.col("good").isNotNull())
     return keyed.groupBy("pollutant", "station_code", "day", "season", "hour", "band").agg(
-        exact_mean(F.col("value")).alias("mean"), F.stddev_samp("value").alias("sd"), F.count(F.lit(1)).alias("n")
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"), F.count(F.lit(1)).alias("n")
     )
 
 
@@ -318,7 +317,7 @@ def report_from(spark: SparkSession, groups: DataFrame, faults: DataFrame) -> Da
     zeros = F.create_map(*[x for k in ["1", "2", "3", "4"] for x in (F.lit(k), F.lit(0.0))])
     q2 = seasons.select(F.when(F.cardinality("m") > 0, F.col("m")).otherwise(zeros).alias("q2"))
     q3 = groups.where((p == Q3_POLLUTANT) & F.col("sd").isNotNull()).agg(
-        F.coalesce(F.max_by("hour", F.struct(F.col("sd"), -F.col("hour"))), F.lit(0)).alias("q3")
+        F.coalesce(stats.largest_hour(), F.lit(0)).alias("q3")
     )
     q6 = groups.where(p == Q6_POLLUTANT).agg(F.map_from_entries(F.collect_list(F.struct("band", "n"))).alias("q6"))
     q45 = faults.agg(

@@ -91,9 +91,28 @@ def table_path(data_dir: str, table: RawTable) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: RawTable) -> DataFrame:
-    """Read one raw table of ``data_dir`` with its declared schema.
+    """Read one raw table of ``data_dir``: its declared columns, then any others.
 
-    A missing or unreadable input fails loudly here rather than producing an
-    empty answer later.
+    Column names are matched without outer white space. A missing or unreadable
+    input, or one without a declared column, fails loudly here rather than
+    producing an empty answer later.
     """
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    raw = spark.read.parquet(table_path(data_dir, table))
+    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    missing = [c for c in table.schema.names if c not in raw.columns]
+    if missing:
+        raise ValueError(f"{table.name} has no column {', '.join(missing)}")
+    extra = [raw[f"`{c}`"] for c in raw.columns if c not in table.schema.names]
+    return raw.select(*[raw[f.name] if raw.schema[f.name].dataType == f.dataType else
+                        raw[f.name].cast(f.dataType).alias(f.name) for f in table.schema], *extra)
+
+
+def files_state(spark: SparkSession, data_dir: str, table: RawTable) -> tuple:
+    """Name, size and modification time of every file of a table: changes when the table does."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
