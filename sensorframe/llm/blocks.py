@@ -61,14 +61,16 @@ def documents_of(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
-def write_blocks(documents: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
+def write_blocks(documents: DataFrame, columns: list[str], text: str = "text", size: int | None = None) -> DataFrame:
     """Write documents as compressed blocks into the shared folder and read them back.
 
     Returns (block, body); ``body`` holds ``columns`` of whole documents of about
-    16 MB of text, or of one longer document.
+    ``size`` bytes of text (16 MB), or of one longer document.
     """
+    limit = size or BLOCK_BYTES
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, held, size = 0, [], 0
+        number, held, filled = 0, [], 0
         task = TaskContext.get().partitionId() << 32
 
         def flush() -> pa.RecordBatch:
@@ -78,13 +80,13 @@ def write_blocks(documents: DataFrame, columns: list[str], text: str = "text") -
         for batch in batches:
             table = pa.Table.from_batches([batch])
             _, offsets = text_bytes(table[text])
-            for first, last in pieces(offsets, BLOCK_BYTES // 4):
+            for first, last in pieces(offsets, limit // 4):
                 new = int(offsets[last] - offsets[first])
-                if held and size + new > BLOCK_BYTES:
+                if held and filled + new > limit:
                     yield flush()
-                    number, held, size = number + 1, [], 0
+                    number, held, filled = number + 1, [], 0
                 held.append(table.slice(first, last - first))
-                size += new
+                filled += new
         if held:
             yield flush()
 
@@ -154,6 +156,7 @@ def answers(asked: DataFrame, answer: Callable[[list[list[np.ndarray]]], list[tu
     ``answer`` gets the arrays of all requests to one shard and returns as many tuples of arrays.
     """
     def reply(table: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         found = answer([unpack(x.as_buffer()) for x in table["body"]])
         return pa.table({"shard": table["shard"], "block": table["block"],
                          "body": pa.array([pack(*x) for x in found], pa.binary())})
@@ -168,6 +171,7 @@ def with_answers(blocks: DataFrame, replies: DataFrame, use: Callable, schema: S
 
 def _with(blocks: DataFrame, replies: DataFrame, use: Callable, schema: StructType | str) -> DataFrame:
     def joined(left: pa.Table, right: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables([use(block, documents_of(body.as_buffer()), _answers_of(right))
                                  for block, body in zip(left["block"].to_pylist(), left["body"], strict=True)])
 

@@ -180,7 +180,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
     shards = shard_count(documents, text_column)
     rows = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].alias("text"),
                             F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    blocks = write_blocks(rows, ["id", "text", "held_out"])
+    blocks = write_blocks(rows, ["id", "text", "held_out"], size=12_000_000)
     word_counts = written(answers(requests(blocks, shards, _words), _totals), "word-counts")
     words = _statistics(word_counts)
 
@@ -193,7 +193,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
 
     def ask(table: pa.Table, got: dict[int, list[np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
         pairs, _ = pairs_of(table, got)
-        short = pairs.word >> np.uint64(16)
+        short = pairs.word >> np.uint64(24)      # 40 bits part the followers of one context
         return pairs.piece, [pairs.piece, short, pairs.word_count, pairs.count]
 
     pair_counts = written(answers(requests(blocks, shards, ask, word_counts), lambda asked: _followers(asked, words)),
