@@ -8,7 +8,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from sensorframe.llm.words import pieces, text_bytes
+
 SLICES = 64
+STEP_BYTES = 4_000_000
+
+
+def in_steps(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut into some megabytes of text each, which bounds what the features of one take in memory."""
+    for batch in batches:
+        _, offsets = text_bytes(batch[text])
+        for first, last in pieces(offsets, STEP_BYTES):
+            yield batch.slice(first, last - first)
 
 
 def class_counts(rows: DataFrame, text: str, label: str, cells_of: Callable, cells: int) -> np.ndarray:
@@ -20,7 +31,7 @@ def class_counts(rows: DataFrame, text: str, label: str, cells_of: Callable, cel
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * cells, np.int64)
-        for batch in batches:
+        for batch in in_steps(batches, "text"):
             found, offsets = cells_of(batch["text"])
             classes = np.repeat(batch["label"].to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
             counts += np.bincount(classes * cells + found, minlength=2 * cells)

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from sensorframe.llm.cells import bounded_sample, class_counts, logistic_curve
+from sensorframe.llm.cells import bounded_sample, class_counts, in_steps, logistic_curve
 from sensorframe.llm.tables import corpus_table
 from sensorframe.llm.words import PUNCTUATION, split_words
 
@@ -122,7 +122,7 @@ def _with_evidence(documents: DataFrame, model: ToxicityModel, text: str, keep:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("surprise", pa.float64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_steps(batches, text):
             cells, offsets = _cells(batch[text])
             found = [segments_of(sent.value, cells[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             certain = [[dict(zip(("start", "end", "surprise"), s, strict=True)) for s in x
