@@ -22,24 +22,38 @@ which equals the pseudo-inverse solution a least-squares solver returns.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ["hour", "day_of_week", "month"]
+# Fixed centres of the features, so that sums of squares keep their precision.
+CENTRES = {"hour": 11.5, "day_of_week": 3.0, "month": 6.5}
 # Rank tolerance on the symmetric functions of the correlation matrix.
 RANK_TOLERANCE = 1e-12
 _PAIRS = [(0, 1), (0, 2), (1, 2)]
 
 
-def moment_aggregates(y: str = "y", features: list[str] = FEATURES) -> list[Column]:
-    """Aggregates giving ``n``, feature means and covariances, ``mean_y`` and ``cov_<x>_y``."""
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean_y")]
-    for x in features:
-        aggs += [F.avg(x).alias(f"mean_{x}"), F.var_pop(x).alias(f"var_{x}"), F.covar_pop(x, y).alias(f"cov_{x}_y")]
-    for i, j in _PAIRS:
-        a, b = features[i], features[j]
-        aggs.append(F.covar_pop(a, b).alias(f"cov_{a}_{b}"))
-    return aggs
+def moment_aggregates(total: str = "y", rows: Column | None = None) -> list[Column]:
+    """Aggregates giving ``n``, feature means and covariances, ``mean_y`` and ``cov_<x>_y``.
+
+    A row may stand for several readings with equal features: ``rows`` is then
+    their number and ``total`` the sum of their values.
+    """
+    rows = F.lit(1) if rows is None else rows
+    n = F.sum(rows)
+    centred = {x: F.col(x) - F.lit(CENTRES[x]) for x in FEATURES}
+    mean = {x: F.sum(rows * c) / n for x, c in centred.items()}
+    mean_y = F.sum(total) / n
+    return [
+        n.alias("n"), mean_y.alias("mean_y"),
+        *[(mean[x] + F.lit(CENTRES[x])).alias(f"mean_{x}") for x in FEATURES],
+        *[(F.sum(rows * c * c) / n - mean[x] * mean[x]).alias(f"var_{x}") for x, c in centred.items()],
+        *[(F.sum(c * F.col(total)) / n - mean[x] * mean_y).alias(f"cov_{x}_y") for x, c in centred.items()],
+        *[(F.sum(rows * centred[i] * centred[j]) / n - mean[i] * mean[j]).alias(f"cov_{i}_{j}")
+          for i, j in combinations(FEATURES, 2)],
+    ]
 
 
 def fit_from_moments(moments: DataFrame, keep: list[str], features: list[str] = FEATURES) -> DataFrame:

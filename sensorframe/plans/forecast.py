@@ -3,19 +3,23 @@
 Each job names a station, a pollutant and a horizon. Its model is fitted on
 all complete-case readings of the station (no status filter and no time
 cut-off), on hour, day of week (Monday 0) and month. Jobs are rows, so six
-jobs and a million jobs run the same plan: one join of jobs to history, one
-grouped aggregate of moments, one join of coefficients to the horizon grid.
+jobs and a million jobs run the same plan: readings folded into calendar cells
+per station, a join of jobs to those cells, one grouped aggregate of moments,
+one join of coefficients to the horizon grid.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.numeric import clip_non_negative, round_half_even
 from sensorframe.operators.horizon import calendar_columns, horizon_hour_count, hourly_grid, with_key_text
 from sensorframe.operators.lookups import POLLUTANT_NAMES, value_of
 from sensorframe.operators.regression import (
+    CENTRES,
     FEATURES,
     feature_scaling,
     fit_from_moments,
@@ -23,10 +27,16 @@ from sensorframe.operators.regression import (
     moment_aggregates,
 )
 from sensorframe.plans.inputs import Inputs
+from sensorframe.sources.scan import POLLUTANT_COLUMNS
 
 FORECAST_DIGITS = 2
 
 
+def reading_jobs(jobs: DataFrame) -> DataFrame:
+    """Station and pollutant of the jobs whose pollutant has a reading column."""
+    return jobs.where(F.col("pollutant").isin(POLLUTANT_NAMES)).select("station_code", "pollutant")
+
+
 def training_set(jobs: DataFrame, complete: DataFrame) -> DataFrame:
     """History rows of every job with a reading pollutant: features and target ``y``.
 
@@ -34,21 +44,37 @@ def training_set(jobs: DataFrame, complete: DataFrame) -> DataFrame:
     broadcasts it when it is small and splits a hot station's partition when
     it is not.
     """
-    known = jobs.where(F.col("pollutant").isin(POLLUTANT_NAMES)).select("station_code", "pollutant")
-    history = complete.select("station_code", "record_id", "ts", "so2", "no2", "o3", "co", "pm10", "pm25")
-    joined = history.join(known, "station_code")
+    history = complete.select("station_code", "record_id", "ts", *POLLUTANT_COLUMNS)
+    joined = history.join(reading_jobs(jobs), "station_code")
     return joined.select("station_code", "pollutant", "record_id", "ts", *calendar_columns("ts"),
                          value_of("pollutant").alias("y"))
 
 
-def job_moments(train: DataFrame) -> DataFrame:
+def calendar_history(complete: DataFrame, *more: Column) -> DataFrame:
+    """Readings folded per station and calendar cell: their number ``rows`` and each pollutant's sum.
+
+    A station has at most 2,016 cells (for each value of ``more``), however often it reports.
+    """
+    keyed = complete.select("station_code", *more, *calendar_columns("ts"), *POLLUTANT_COLUMNS)
+    keys = [c for c in keyed.columns if c not in POLLUTANT_COLUMNS]
+    return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in POLLUTANT_COLUMNS])
+
+
+def with_target(cells: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The cells of every job with a reading pollutant, whose sum is ``y``."""
+    joined = cells.join(reading_jobs(jobs), "station_code")
+    return joined.withColumn("y", value_of("pollutant")).drop(*POLLUTANT_COLUMNS)
+
+
+def job_moments(jobs: DataFrame, complete: DataFrame) -> DataFrame:
     """Moments of features and target per job (a job is identified by its station)."""
-    return train.groupBy("station_code", "pollutant").agg(*moment_aggregates("y"))
+    cells = with_target(calendar_history(complete), jobs)
+    return cells.groupBy("station_code", "pollutant").agg(*moment_aggregates("y", F.col("rows")))
 
 
-def models(train: DataFrame) -> DataFrame:
+def models(jobs: DataFrame, complete: DataFrame) -> DataFrame:
     """Fitted coefficients per job with history, in unscaled feature units."""
-    return fit_from_moments(job_moments(train), ["station_code", "pollutant"])
+    return fit_from_moments(job_moments(jobs, complete), ["station_code", "pollutant"])
 
 
 def score(grid: DataFrame, fitted: DataFrame, digits: int = FORECAST_DIGITS) -> DataFrame:
@@ -69,7 +95,7 @@ def history(inputs: Inputs) -> DataFrame:
 
 def forecast_rows(inputs: Inputs) -> DataFrame:
     jobs = inputs.forecast_jobs
-    fitted = models(training_set(jobs, history(inputs)))
+    fitted = models(jobs, history(inputs))
     return score(hourly_grid(jobs), fitted)
 
 
@@ -83,13 +109,13 @@ def forecast_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job, the mean and population deviation used to standardise each feature."""
     inputs = Inputs(spark, data_dir)
-    return feature_scaling(job_moments(training_set(inputs.forecast_jobs, history(inputs))), ["station_code"])
+    return feature_scaling(job_moments(inputs.forecast_jobs, history(inputs)), ["station_code"])
 
 
 def forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job with history, the fitted model in unscaled units."""
     inputs = Inputs(spark, data_dir)
-    fitted = models(training_set(inputs.forecast_jobs, history(inputs)))
+    fitted = models(inputs.forecast_jobs, history(inputs))
     return fitted.select("station_code", "pollutant", "n", "intercept", *[f"b_{x}" for x in FEATURES])
 
 
@@ -147,11 +173,8 @@ def forecast_horizon_error(spark: SparkSession, data_dir: str) -> DataFrame:
     horizon holds no reading have no row.
     """
     inputs = Inputs(spark, data_dir)
-    jobs = inputs.forecast_jobs.where(F.col("pollutant").isin(POLLUTANT_NAMES)).select("station_code", "pollutant")
-    actual = history(inputs).join(jobs, "station_code").select(
-        "station_code", "ts", value_of("pollutant").alias("y")
-    )
-    scored = forecast_rows(inputs).join(actual, ["station_code", "ts"])
+    forecasts = forecast_rows(inputs).join(reading_jobs(inputs.forecast_jobs), "station_code")
+    scored = forecasts.join(history(inputs), ["station_code", "ts"]).withColumn("y", value_of("pollutant"))
     err = F.col("forecast") - F.col("y")
     return scored.groupBy("station_code").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
@@ -173,62 +196,58 @@ def write_forecast_series(spark: SparkSession, data_dir: str, out_path: str, sin
 def forecast_backtest(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Rolling monthly evaluation over ``year``: refit on earlier history, score the month.
 
-    Per job and calendar month the moments are aggregated once; running sums
-    over each job's months (a window over at most a few dozen aggregated rows
-    per job, never over readings) give the moments of all history before each
-    evaluated month. Features are centred by fixed offsets so the running sums
-    keep their precision.
+    Readings are folded into calendar cells per month once; running sums over
+    each job's months (a window over a few dozen rows per job, never over
+    readings) give the moments of all history before each evaluated month.
     """
     inputs = Inputs(spark, data_dir)
-    train = training_set(inputs.forecast_jobs, history(inputs)).withColumn(
-        "bucket", F.make_date(F.year("ts"), F.month("ts"), F.lit(1))
-    )
-    return backtest(spark, train, year)
-
-
-# Fixed centres of the features, so running sums of squares keep their precision.
-_OFFSETS = {"hour": 11.5, "day_of_week": 3.0, "month": 6.5}
-_PAIRS_NAMES = [("hour", "day_of_week"), ("hour", "month"), ("day_of_week", "month")]
-
-
-def backtest(spark: SparkSession, train: DataFrame, year: int) -> DataFrame:
-    """Monthly refit-and-score of :func:`forecast_backtest` on a training set with a ``bucket`` month column."""
-    cx = {x: F.col(x) - F.lit(_OFFSETS[x]) for x in FEATURES}
-    y = F.col("y")
-    sums = [F.count(F.lit(1)).alias("s_n"), F.sum(y).alias("s_y")]
-    for x in FEATURES:
-        sums += [F.sum(cx[x]).alias(f"s_{x}"), F.sum(cx[x] * cx[x]).alias(f"s_{x}_{x}"), F.sum(cx[x] * y).alias(f"s_{x}_y")]
-    for i, j in _PAIRS_NAMES:
-        sums.append(F.sum(cx[i] * cx[j]).alias(f"s_{i}_{j}"))
-    buckets = train.groupBy("station_code", "bucket").agg(*sums)
-    stations = buckets.select("station_code").distinct()
-    # One probe row per job and evaluated month; it sorts before that month's
-    # bucket, so its running sum covers exactly the earlier history.
-    probes = stations.select("station_code", F.explode(F.array(*[F.lit(m) for m in range(1, 13)])).alias("eval_month"))
-    probes = probes.select("station_code", "eval_month", F.make_date(F.lit(year), F.col("eval_month"), F.lit(1)).alias("bucket"))
-    sum_cols = [c for c in buckets.columns if c.startswith("s_")]
-    stacked = buckets.select("station_code", "bucket", F.lit(None).cast("int").alias("eval_month"), F.lit(1).alias("order"), *sum_cols).unionByName(
-        probes.select("station_code", "bucket", "eval_month", F.lit(0).alias("order"), *[F.lit(0).cast(buckets.schema[c].dataType).alias(c) for c in sum_cols])
-    )
-    w = Window.partitionBy("station_code").orderBy("bucket", "order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = stacked.select("station_code", "eval_month", *[F.sum(c).over(w).alias(c) for c in sum_cols]).where(
-        F.col("eval_month").isNotNull() & (F.col("s_n") > 0)
+    complete, jobs = history(inputs), inputs.forecast_jobs
+    bucket = F.make_date(F.year("ts"), F.month("ts"), F.lit(1)).alias("bucket")
+    fitted = fit_from_moments(_earlier_moments(with_target(calendar_history(complete, bucket), jobs), year),
+                              ["station_code", "month"])
+    return _month_errors(complete.where(F.year("ts") == year), fitted.join(reading_jobs(jobs), "station_code"))
+
+
+def _earlier_moments(cells: DataFrame, year: int) -> DataFrame:
+    """Moments of each job's readings before every month of ``year``; months without any have no row."""
+    x = {f: F.col(f) - F.lit(CENTRES[f]) for f in FEATURES}
+    rows, squares = F.col("rows"), [*[(f, f) for f in FEATURES], *combinations(FEATURES, 2)]
+    sums = {"n": rows, "sum_y": F.col("y")} | {f"sum_{f}": rows * x[f] for f in FEATURES} \
+        | {f"sum_{i}_{j}": rows * x[i] * x[j] for i, j in squares} | {f"sum_{f}_y": x[f] * F.col("y") for f in FEATURES}
+    buckets = cells.groupBy("station_code", "bucket").agg(*[F.sum(v).cast("double").alias(k) for k, v in sums.items()])
+    # One probe row per job and month; it sorts before that month's bucket, so
+    # its running sum covers exactly the earlier history.
+    probes = buckets.select("station_code").distinct().select(
+        "station_code", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")
+    ).withColumn("bucket", F.make_date(F.lit(year), F.col("month"), F.lit(1)))
+    earlier = Window.partitionBy("station_code").orderBy("bucket", F.col("month").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    stacked = buckets.unionByName(probes, allowMissingColumns=True)
+    running = stacked.select("station_code", "month", *[F.sum(k).over(earlier).alias(k) for k in sums])
+    n = F.col("n")
+    mean = {k.removeprefix("sum_"): F.col(k) / n for k in sums}
+    return running.where("month IS NOT NULL AND n > 0").select(
+        "station_code", "month", n.cast("long").alias("n"), mean["y"].alias("mean_y"),
+        *[(mean[f] + F.lit(CENTRES[f])).alias(f"mean_{f}") for f in FEATURES],
+        *[(mean[f"{f}_{f}"] - mean[f] * mean[f]).alias(f"var_{f}") for f in FEATURES],
+        *[(mean[f"{f}_y"] - mean[f] * mean["y"]).alias(f"cov_{f}_y") for f in FEATURES],
+        *[(mean[f"{i}_{j}"] - mean[i] * mean[j]).alias(f"cov_{i}_{j}") for i, j in combinations(FEATURES, 2)],
     )
-    n = F.col("s_n")
-    mom = running.select(
-        "station_code", "eval_month", n.alias("n"), (F.col("s_y") / n).alias("mean_y"),
-        *[(F.col(f"s_{x}") / n + F.lit(_OFFSETS[x])).alias(f"mean_{x}") for x in FEATURES],
-        *[(F.col(f"s_{x}_{x}") / n - (F.col(f"s_{x}") / n) ** 2).alias(f"var_{x}") for x in FEATURES],
-        *[(F.col(f"s_{x}_y") / n - (F.col(f"s_{x}") / n) * (F.col("s_y") / n)).alias(f"cov_{x}_y") for x in FEATURES],
-        *[(F.col(f"s_{i}_{j}") / n - (F.col(f"s_{i}") / n) * (F.col(f"s_{j}") / n)).alias(f"cov_{i}_{j}") for i, j in _PAIRS_NAMES],
-    )
-    fitted = fit_from_moments(mom, ["station_code", "eval_month"]).withColumnRenamed("n", "n_train")
-    test = train.where(F.year("ts") == year).select("station_code", F.month("ts").alias("eval_month"), *FEATURES, "y")
-    scored = test.join(fitted, ["station_code", "eval_month"])
-    pred = round_half_even(clip_non_negative(fitted_value()), FORECAST_DIGITS)
-    err = pred - F.col("y")
-    return scored.groupBy("station_code", F.col("eval_month").alias("month")).agg(
+
+
+def _month_errors(readings: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Errors per job and month of the models ``fitted`` for that month.
+
+    Each model is evaluated once per hour and weekday. Readings meet these
+    values by station, month, weekday and hour, which splits a busy station.
+    """
+    cells = fitted.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))) \
+        .withColumn("day_of_week", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    forecast = round_half_even(clip_non_negative(fitted_value()), FORECAST_DIGITS)
+    cells = cells.select("station_code", "pollutant", *FEATURES, F.col("n").alias("n_train"), forecast.alias("forecast"))
+    rows = readings.select("station_code", *calendar_columns("ts"), *POLLUTANT_COLUMNS)
+    err = F.col("forecast") - value_of("pollutant")
+    return rows.join(cells, ["station_code", *FEATURES]).groupBy("station_code", "month").agg(
         F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
         F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
     )
-

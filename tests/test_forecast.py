@@ -70,12 +70,12 @@ def test_horizons(spark):
 
 
 def test_clip_round_and_fallback(spark):
-    train = spark.createDataFrame(
-        [(5, "SO2", i, dt.datetime(2023, 1, 2, h), h, 0, 1, 10.0 - h) for i, h in enumerate(range(6))],
-        "station_code int, pollutant string, record_id bigint, ts timestamp_ntz, hour int, day_of_week int, month int, y double",
-    )
+    values = "so2 double, no2 double, o3 double, co double, pm10 double, pm25 double"
+    complete = spark.createDataFrame([(5, dt.datetime(2023, 1, 2, h), 10.0 - h, *[1.0] * 5) for h in range(6)],
+                                     f"station_code int, ts timestamp_ntz, {values}")
+    jobs = spark.createDataFrame([(5, "SO2"), (6, "SO2")], "station_code int, pollutant string")
     grid = spark.createDataFrame([(5, dt.datetime(2023, 1, 2, 23)), (6, dt.datetime(2023, 1, 2, 1))], "station_code int, ts timestamp_ntz")
-    got = {r.station_code: r.forecast for r in forecast.score(grid, forecast.models(train)).collect()}
+    got = {r.station_code: r.forecast for r in forecast.score(grid, forecast.models(jobs, complete)).collect()}
     assert got == {5: 0.0, 6: 0.0}
 
 
