@@ -7,13 +7,16 @@ expected keys; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.calendar import calendar_day, floor_hour, season
 from sensorframe.functions.numeric import round_mean_half_even, significant
 from sensorframe.operators.lookups import pollutant_frame
 from sensorframe.operators.valid import BANDS
+from sensorframe.session import checkpointed
 
 
 def daily_station_means(valid: DataFrame) -> DataFrame:
@@ -133,18 +136,27 @@ def station_fault_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def station_fault_ranking(log: DataFrame) -> DataFrame:
-    """Per station: rows, abnormal rows, not-normal rows and dense ranks by both fault counts.
+def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
+    """``rows`` with their place (from 1) in a total order as ``name``.
 
-    The ranking window runs over one row per station after a map-side combined
-    aggregate, so its single partition holds stations, never log rows.
+    Rows are dealt out by ranges of the order and numbered within each; only the
+    sizes of the ranges, one number per partition, are added up in one place.
+    The dealt rows are checkpointed, so that a repeated task finds the same ranges.
     """
+    dealt = checkpointed(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    sizes = dealt.groupBy("range").count().orderBy("range").collect()
+    before = accumulate((r["count"] for r in sizes), initial=0)
+    starts = rows.sparkSession.createDataFrame([(r["range"], n) for r, n in zip(sizes, before)], "range int, before long")
+    place = F.row_number().over(Window.partitionBy("range").orderBy(*order)) + F.col("before")
+    return dealt.join(F.broadcast(starts), "range").select(*rows.columns, place.cast("int").alias(name))
+
+
+def station_fault_ranking(log: DataFrame) -> DataFrame:
+    """Per station: rows, abnormal rows, not-normal rows and its place by both fault counts, ties by station."""
     counts = station_fault_counts(log)
-    return counts.select(
-        "station_code", "n_rows", "n_abnormal", "n_not_normal",
-        F.row_number().over(Window.orderBy(F.desc("n_abnormal"), "station_code")).alias("rank_abnormal"),
-        F.row_number().over(Window.orderBy(F.desc("n_not_normal"), "station_code")).alias("rank_not_normal"),
-    )
+    for fault in ("abnormal", "not_normal"):
+        counts = numbered(counts, f"rank_{fault}", F.desc(f"n_{fault}"), F.asc("station_code"))
+    return counts
 
 
 def band_counts(valid: DataFrame, thresholds: DataFrame, pollutant: str) -> DataFrame:
