@@ -161,20 +161,18 @@ def emit_finished_hours(spark: SparkSession, state: JoinedState, batch: DataFram
                         lateness: dt.timedelta) -> None:
     """Append the hours that no on-time record can still reach, once, as partition ``b``.
 
-    The arrival clock is the largest ``received_at`` seen so far (one scalar
-    per batch, kept in a small table). An on-time record for hour h arrives
-    by h + 1 hour + ``lateness``, so once the clock passes that, records
-    arriving in received order can no longer change the hour.
+    Each stream has an arrival clock, the largest ``received_at`` seen so far,
+    and the slower one counts. An on-time record for hour h arrives by h + 1
+    hour + ``lateness``, so once both clocks pass that, records arriving in
+    received order can no longer change the hour.
     """
     if b in keyed_table.committed_deliveries(spark, state.finished):
         return
-    earlier = keyed_table.rows_before(spark, state.clock, b)
-    previous = earlier.agg(F.max("clock")).first()[0] if earlier is not None else None
+    previous = _slower_clock(keyed_table.rows_before(spark, state.clock, b))
     if b not in keyed_table.committed_deliveries(spark, state.clock):
-        seen = batch.agg(F.max("received_at")).first()[0]
-        clock = max(x for x in (previous, seen) if x is not None) if (previous or seen) else None
-        keyed_table.write_partition(spark.createDataFrame([(clock,)], "clock timestamp_ntz"), state.clock, b)
-    clock = keyed_table.read_partition(spark, state.clock, b).first()[0]
+        seen = batch.groupBy("kind").agg(F.max("received_at").alias("clock"))
+        keyed_table.write_partition(seen, state.clock, b)
+    clock = _slower_clock(keyed_table.rows_before(spark, state.clock, b, inclusive=True))
     if clock is None:
         keyed_table.write_partition(hourly_means_of(keyed_table.table_rows(spark, state.deltas)).limit(0), state.finished, b)
         return
@@ -185,3 +183,12 @@ def emit_finished_hours(spark: SparkSession, state: JoinedState, batch: DataFram
     if done_before is not None:
         ready = ready.where(F.col("hour_ts") > done_before)
     keyed_table.write_partition(hourly_means_of(ready), state.finished, b)
+
+
+def _slower_clock(seen: DataFrame | None) -> dt.datetime | None:
+    """The latest arrival of the stream that is behind; None until both have delivered."""
+    if seen is None:
+        return None
+    latest = seen.groupBy("kind").agg(F.max("clock").alias("clock")).where("clock IS NOT NULL")
+    slower = latest.agg(F.min("clock").alias("clock"), F.count(F.lit(1)).alias("streams")).first()
+    return slower["clock"] if slower["streams"] == 2 else None

@@ -129,3 +129,19 @@ def test_finished_hours_are_final_and_complete(spark, sf0001, tmp_path):
     joined = finished.alias("f").join(result.alias("r"), keys)
     assert joined.count() == finished.count()
     assert joined.where("abs(f.mean - r.mean) > 1e-9 or f.n <> r.n").count() == 0
+
+
+def test_hours_wait_for_the_slower_stream(spark, tmp_path):
+    from sensorframe.streaming import joins
+
+    state, hour = joins.JoinedState(str(tmp_path / "lagging")), dt.datetime(2023, 1, 1, 10)
+    delta = spark.createDataFrame([("SO2", 1, hour, 3.0, 2)],
+                                  "pollutant string, station_code int, hour_ts timestamp_ntz, total double, n long")
+    arrivals = [("r", dt.datetime(2023, 2, 1)), ("l", dt.datetime(2023, 1, 2)), ("l", dt.datetime(2023, 1, 20))]
+    finished = []
+    for b, arrival in enumerate(arrivals):
+        keyed_table.write_partition(delta if b == 1 else delta.limit(0), state.deltas, b)
+        batch = spark.createDataFrame([arrival], "kind string, received_at timestamp_ntz")
+        joins.emit_finished_hours(spark, state, batch, b, joins.LATENESS)
+        finished.append([(r.hour_ts, r.n) for r in keyed_table.table_rows(spark, state.finished).collect()])
+    assert finished == [[], [], [(hour, 2)]]
