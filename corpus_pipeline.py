@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sensorframe.llm.bpe import encode_and_decode
 from sensorframe.llm.contamination import find_contamination
 from sensorframe.llm.repeats import remove_repeats
-from sensorframe.llm.simhash import near_duplicates
+from sensorframe.llm.simhash import without_near_duplicates
 from sensorframe.llm.tables import corpus_table, written
 from sensorframe.llm.toxicity import fit_toxicity, score_toxicity, training_texts
 
@@ -28,8 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates, and rows without an id."""
-    copies = near_duplicates(docs, shingle=3, max_bits=3).where("id <> component").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without_near_duplicates(docs, shingle=3, max_bits=3)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

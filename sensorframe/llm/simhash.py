@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sensorframe.llm.components import connected_components, local_components
 from sensorframe.llm.tables import corpus_table, written
@@ -55,14 +55,20 @@ def fingerprint(hashes: np.ndarray) -> int:
 
 def fingerprints(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  shingle: int = 3) -> DataFrame:
-    """(id, fingerprint) of every document; the fingerprint's bits are held in a signed long."""
+    """(id, version, fingerprint) of every document.
+
+    The fingerprint's bits are held in a signed long; ``version`` is a hash of
+    the text, which tells rows of one id apart.
+    """
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(shingle_hashes(text.as_py(), shingle)) for text in batch["text"]], np.uint64)
-            yield pa.record_batch({"id": batch["id"], "fingerprint": pa.array(prints.view(np.int64))})
+            yield pa.record_batch({"id": batch["id"], "version": batch["version"],
+                                   "fingerprint": pa.array(prints.view(np.int64))})
 
-    return documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].alias("text")) \
-        .mapInArrow(make, "id long, fingerprint long")
+    text = documents[text_column]
+    return documents.select(documents[id_column].cast("long").alias("id"), F.xxhash64(text).alias("version"),
+                            text.alias("text")).mapInArrow(make, "id long, version long, fingerprint long")
 
 
 def trie_components(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndarray:
@@ -164,13 +170,14 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """(id, fingerprint, component) of every document.
+    """(id, version, fingerprint, component, group) of every document.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     ``component`` is the smallest id that links reach, the document's own
-    included. Null and empty texts have fingerprint zero and are linked like any
-    other. A row without an id keeps its fingerprint, has a null component and
-    links nothing; rows that repeat an id are returned as often as they come.
+    included, and ``group`` tells groups apart even where ids repeat. Null and
+    empty texts have fingerprint zero and are linked like any other. A row
+    without an id keeps its fingerprint, has a null component and links nothing;
+    rows that repeat an id are returned as often as they come.
     Other columns are ignored.
     """
     prints = written(fingerprints(documents, id_column, text_column, shingle), "fingerprints")
@@ -179,8 +186,31 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     rooted = first.join(roots, first["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "id", F.coalesce("component", "fingerprint").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component")), "root")
-    return prints.join(named.select("fingerprint", "component"), "fingerprint").select(
-        "id", "fingerprint", F.when(F.col("id").isNotNull(), F.col("component")).alias("component"))
+    return prints.join(named.select("fingerprint", "component", F.col("root").alias("group")), "fingerprint").select(
+        "id", "version", "fingerprint", F.when(F.col("id").isNotNull(), F.col("component")).alias("component"), "group")
+
+
+def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                            shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """``documents`` with one row of every group of near-duplicates: that of the smallest id.
+
+    If several texts bear that id, the one with the smallest hash stays, and of
+    equal rows one. Rows without an id all stay.
+    """
+    found = written(near_duplicates(documents, id_column, text_column, shingle, max_bits).where("id IS NOT NULL")
+                    .groupBy("group", "component", "id", "version").count(), "groups")
+    first = found.where("id = component").groupBy("group").agg(F.min("version").alias("first"))
+    gone = found.join(first, "group").where("id <> component OR version <> first")
+
+    def same(rows: DataFrame) -> Column:
+        return (rows["id"] == documents[id_column].cast("long")) & (rows["version"] == F.xxhash64(documents[text_column]))
+
+    kept = documents.join(gone, same(gone), "left_anti")
+    again = found.where("count > 1")
+    if again.isEmpty():
+        return kept
+    return kept.join(again, same(again), "left_anti").unionByName(
+        kept.join(again, same(again), "left_semi").dropDuplicates([id_column, text_column]))
 
 
 def near_duplicate_table(spark: SparkSession, data_dir: str) -> DataFrame:

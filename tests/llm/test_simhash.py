@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 from sensorframe.llm.components import connected_components
-from sensorframe.llm.simhash import near_duplicates, trie_components
+from sensorframe.llm.simhash import near_duplicates, trie_components, without_near_duplicates
 
 
 def plain_print(text):
@@ -61,6 +61,20 @@ def test_empty_table_and_null_ids(spark):
     assert sorted((r["id"] or 0, r["component"] or 0) for r in rows) == [(0, 0), (7, 7), (7, 7)]
 
 
+def test_one_row_of_every_group_stays(spark):
+    texts = [" ".join("%s%d" % (c, i) for i in range(40)) for c in "abcde"]
+    rows = [(3, texts[0]), (1, texts[0]), (1, texts[0]), (1, texts[1]), (5, texts[1]), (7, texts[2]), (7, texts[2]),
+            (8, texts[3]), (None, texts[0]), (None, None), (9, None), (4, "")]
+    documents = spark.createDataFrame([(*r, "x", i) for i, r in enumerate(rows)],
+                                      "doc_id long, text string, id string, version int")
+    kept = without_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert sorted(((r["doc_id"] or 0, r["text"] or "") for r in kept.collect())) == sorted(
+        [(0, texts[0]), (0, ""), (1, texts[0]), (1, texts[1]), (4, ""), (7, texts[2]), (8, texts[3])])
+    assert without_near_duplicates(documents.where("doc_id = 8")).count() == 1
+    assert without_near_duplicates(documents.limit(0)).count() == 0
+
+
 def test_trie_finds_every_link():
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 20, dtype=np.uint64)
