@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from sensorframe.llm.words import pieces, text_bytes
+from sensorframe.llm.words import pieces, release_memory, text_bytes
 from sensorframe.session import run_dir
 
 BLOCK_BYTES = 16_000_000
@@ -89,6 +89,8 @@ def write_blocks(documents: DataFrame, columns: list[str], text: str = "text", s
                 filled += new
         if held:
             yield flush()
+            held.clear()
+        release_memory()
 
     path = run_dir(documents.sparkSession, "blocks")
     rows = documents.select(*[documents[c] for c in columns])
@@ -146,6 +148,7 @@ def requests(blocks: DataFrame, shards: int, ask: Callable, replies: DataFrame |
         for batch in batches:
             for block, body in zip(batch["block"].to_pylist(), batch["body"], strict=True):
                 yield from _dealt(block, *ask(documents_of(body.as_buffer())), shards)
+            release_memory()
 
     return blocks.mapInArrow(each, REQUEST)
 
@@ -156,7 +159,7 @@ def answers(asked: DataFrame, answer: Callable[[list[list[np.ndarray]]], list[tu
     ``answer`` gets the arrays of all requests to one shard and returns as many tuples of arrays.
     """
     def reply(table: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
+        release_memory()
         found = answer([unpack(x.as_buffer()) for x in table["body"]])
         return pa.table({"shard": table["shard"], "block": table["block"],
                          "body": pa.array([pack(*x) for x in found], pa.binary())})
@@ -171,7 +174,7 @@ def with_answers(blocks: DataFrame, replies: DataFrame, use: Callable, schema: S
 
 def _with(blocks: DataFrame, replies: DataFrame, use: Callable, schema: StructType | str) -> DataFrame:
     def joined(left: pa.Table, right: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.concat_tables([use(block, documents_of(body.as_buffer()), _answers_of(right))
                                  for block, body in zip(left["block"].to_pylist(), left["body"], strict=True)])
 

@@ -20,6 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from sensorframe.llm.tables import corpus_table
+from sensorframe.llm.words import release_memory
 
 # Contractions, letters, digits and other signs with a leading space, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -191,6 +192,8 @@ def encode_and_decode(documents: DataFrame, rank_file: str, text: str = "text")
                 yield pa.record_batch({f.name: batch[f.name] for f in fields} | {
                     "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "ids": pa.array(ids, pa.binary()),
                     "decoded": pa.array([own.decode(x) for x in ids], pa.binary())})
+        own.clear()
+        release_memory()
 
     return documents.select(*[documents[f.name] for f in fields]).mapInArrow(code, schema)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from sensorframe.llm.words import pieces, text_bytes
+from sensorframe.llm.words import pieces, release_memory, text_bytes
 
 SLICES = 64
 STEP_BYTES = 4_000_000
@@ -20,6 +20,7 @@ def in_steps(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Record
         _, offsets = text_bytes(batch[text])
         for first, last in pieces(offsets, STEP_BYTES):
             yield batch.slice(first, last - first)
+    release_memory()
 
 
 def class_counts(rows: DataFrame, text: str, label: str, cells_of: Callable, cells: int) -> np.ndarray:

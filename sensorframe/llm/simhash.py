@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sensorframe.llm.components import connected_components, local_components
 from sensorframe.llm.tables import corpus_table, written
+from sensorframe.llm.words import release_memory
 
 SEGMENT_BYTES = 1 << 20
 HASH_SEED = 42
@@ -65,6 +66,7 @@ def fingerprints(documents: DataFrame, id_column: str = "doc_id", text_column: s
             prints = np.array([fingerprint(shingle_hashes(text.as_py(), shingle)) for text in batch["text"]], np.uint64)
             yield pa.record_batch({"id": batch["id"], "version": batch["version"],
                                    "fingerprint": pa.array(prints.view(np.int64))})
+        release_memory()
 
     text = documents[text_column]
     return documents.select(documents[id_column].cast("long").alias("id"), F.xxhash64(text).alias("version"),
