@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.operators import stats
-from sensorframe.operators.valid import BANDS, calendar_features, readings_long
+from sensorframe.operators.valid import BANDS, band_of, calendar_features, readings_long
 from sensorframe.operators.cleaning import instrument_key_conflicts as _conflicts
 from sensorframe.operators.cleaning import instrument_log_rejects as _log_rejects
 from sensorframe.operators.cleaning import readings_rejects as _readings_rejects
@@ -254,6 +254,26 @@ def exceedance_hours_by_station(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def station_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day the worst quality band of the pollutants' daily means, and who is in it.
+
+    Only pollutants with limits count. A mean within 1e-9 of a limit equals it,
+    so the order in which readings were added up can't change a band.
+    """
+    inputs = Inputs(spark, data_dir)
+    limits = inputs.thresholds.select(F.col("item_name").alias("pollutant"),
+                                      *[(F.col(c) + 1e-9).alias(c) for c in ("good", "normal", "bad")])
+    level = F.array_position(F.array(*[F.lit(b) for b in BANDS]), band_of("mean")).cast("int")
+    days = stats.daily_station_means(inputs.valid_long).join(F.broadcast(limits), "pollutant") \
+        .groupBy("station_code", "day").agg(
+            F.max(level).alias("worst"), F.collect_list(F.struct(level.alias("level"), "pollutant")).alias("means"))
+    worst = F.filter("means", lambda m: m["level"] == F.col("worst"))
+    return days.select(
+        "station_code", "day", F.element_at(F.array(*[F.lit(b) for b in BANDS]), F.col("worst")).alias("band"),
+        F.sort_array(F.transform(worst, lambda m: m["pollutant"])).alias("worst_pollutants"),
+        F.size("means").alias("n_pollutants"))
+
+
 # The combined report.
 def air_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q1-Q6 as one record.

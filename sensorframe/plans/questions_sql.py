@@ -322,3 +322,15 @@ FROM ({HOURLY_STATION_MEANS_SQL}) h JOIN ({POLLUTANT_THRESHOLDS_SQL}) t ON h.pol
 WHERE h.mean > t.bad
 GROUP BY 1, 2, 3, 4
 """
+
+STATION_DAILY_QUALITY_SQL = f"""
+WITH levels AS (
+  SELECT d.station_code, d.day, d.pollutant, CASE WHEN d.mean <= t.good + 1e-9 THEN 1
+    WHEN d.mean <= t.normal + 1e-9 THEN 2 WHEN d.mean <= t.bad + 1e-9 THEN 3 ELSE 4 END AS level
+  FROM ({DAILY_STATION_MEANS_SQL}) d JOIN ({POLLUTANT_THRESHOLDS_SQL}) t ON t.item_name = d.pollutant
+), worst AS (SELECT *, max(level) OVER (PARTITION BY station_code, day) AS top FROM levels)
+SELECT station_code, day, ['Good', 'Normal', 'Bad', 'Very bad'][any_value(top)] AS band,
+  list(pollutant ORDER BY pollutant) FILTER (level = top) AS worst_pollutants,
+  CAST(count(*) AS INTEGER) AS n_pollutants
+FROM worst GROUP BY 1, 2
+"""

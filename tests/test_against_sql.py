@@ -44,6 +44,7 @@ PAIRS = [
     (q.band_counts_by_station_month, s.BAND_COUNTS_BY_STATION_MONTH_SQL),
     (q.station_month_completeness, s.STATION_MONTH_COMPLETENESS_SQL),
     (q.exceedance_hours_by_station, s.EXCEEDANCE_HOURS_BY_STATION_SQL),
+    (q.station_daily_quality, s.STATION_DAILY_QUALITY_SQL),
     (f.forecast_training_set, fs.FORECAST_TRAINING_SET_SQL),
     (f.forecast_feature_scaling, fs.FORECAST_FEATURE_SCALING_SQL),
     (f.forecast_models, fs.FORECAST_MODELS_SQL),
@@ -72,7 +73,7 @@ def test_query_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("query,sql", PAIRS[:35], ids=[p[0].__name__ for p in PAIRS[:35]])
+@pytest.mark.parametrize("query,sql", PAIRS[:36], ids=[p[0].__name__ for p in PAIRS[:36]])
 def test_query_matches_sql_on_odd_rows(spark, query, sql):
     from tests.conftest import data_root
 
