@@ -1,10 +1,11 @@
-"""Repeated passages found with sparse suffix arrays.
+"""Repeated passages found through hashed suffixes at chosen positions.
 
-Only suffixes at minimiser positions are kept: words that start the smallest
+Only suffixes at minimiser positions are looked at: words that start the smallest
 hashed run of some stretch of text. The choice depends on nothing but the words
-there, so two copies of a passage keep the same suffixes. Sorted by their first
-words, suffixes of copies become neighbours; equal neighbours are extended to
-the left and right in full windows.
+there, so two copies of a passage choose the same positions. No suffix array is
+built: of each suffix a fixed number of leading words is hashed, and suffixes
+with equal hashes mark where to look. Around them every window of full length is
+hashed and matched in turn; a repeat is the union of its matching windows.
 """
 
 from __future__ import annotations
