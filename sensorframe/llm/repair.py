@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from sensorframe.llm.tables import written
 from sensorframe.llm.turns import by_conversation, turn_blocks
 
-STRETCH = 32
+STRETCH = 8
 REROLE, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
 
 # What was written last: nothing, a system, a user or an assistant turn.
@@ -82,7 +82,7 @@ def settle(codes: str, ends: tuple[int, ...], last: bool) -> list[tuple[int, str
         path = [entry]
         while path[-1] < final:
             node = path[-1]
-            least, after = min((cost + price[to], to) for _, cost, to in arcs[node])
+            least, after = min([(cost + price[to], to) for _, cost, to in arcs[node]])
             if price[node] < least:
                 price[node] = least
                 if len(path) > 1:
@@ -183,7 +183,7 @@ def repair_conversations(conversations: DataFrame) -> DataFrame:
     same = Window.partitionBy("conv_id", "role", "text").orderBy("turn")
     rows = conversations.select("conv_id", "turn", "role", "text").withColumn("again", F.row_number().over(same) > 1)
     rows = rows.withColumn("code", faults(F.col("role"), F.col("text"), F.col("again")))
-    blocks = written(turn_blocks(rows, "code"), "conversations")
+    blocks = written(turn_blocks(rows, "again", "code"), "conversations")
     numbers = F.filter(F.col("turns")["turn"], lambda t: t.isNotNull())
     narrow = by_conversation(blocks, F.array_join(F.col("turns")["code"], "").alias("codes"),
                              F.array_min(numbers).cast("long").alias("low"), F.array_max(numbers).cast("long").alias("high"),
