@@ -2,7 +2,8 @@
 
 Jobs:
   clean      write the clean tables and quarantines
-  report     write the answers document of the six questions
+  report     write the answers document of the six questions (--csv: from readings.csv,
+             instrument_log.csv and pollutants.csv with their published headers)
   forecast   write the hourly forecast series (JSON lines, or one document with --single)
   anomaly    write the anomaly series and the holdout metrics
 """
@@ -21,8 +22,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder holding the raw tables")
     parser.add_argument("--out", required=True, help="output folder or file prefix")
     parser.add_argument("--single", action="store_true", help="write one target document (small job lists)")
+    parser.add_argument("--csv", action="store_true", help="read CSV exports instead of Parquet tables (report only)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
+    if args.csv and args.job != "report":
+        parser.error("--csv goes with the report only")
 
     spark = build_session(f"sensorframe-{args.job}", master=args.master)
     if args.job == "clean":
@@ -30,9 +34,13 @@ def main(argv: list[str] | None = None) -> None:
 
         write_clean_tables(spark, args.data, args.out)
     elif args.job == "report":
-        from sensorframe.plans.questions import write_answers
+        from sensorframe.plans.questions import write_answers, write_export_answers
 
-        write_answers(spark, args.data, args.out)
+        if args.csv:
+            files = [f"{args.data}/{name}.csv" for name in ("readings", "instrument_log", "pollutants")]
+            write_export_answers(spark, *files, args.out)
+        else:
+            write_answers(spark, args.data, args.out)
     elif args.job == "forecast":
         from sensorframe.plans.forecast import write_forecast_series
 

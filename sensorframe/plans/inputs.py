@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.operators import cleaning, lookups
 from sensorframe.operators.valid import band_labels, valid_from_labelled
-from sensorframe.sources import scan
+from sensorframe.sources import exports, scan
 from sensorframe.sources.scan import POLLUTANT_COLUMNS
 from sensorframe.sources.tables import (
     ANOMALY_JOBS,
@@ -126,3 +126,35 @@ class Inputs:
     @cached_property
     def band_labels(self) -> DataFrame:
         return band_labels(self.valid_long, self.thresholds)
+
+
+class ExportInputs(Inputs):
+    """The same inputs read from CSV exports: three files or folders with the published headers.
+
+    Exports have no record identity, so nothing here may depend on the order in
+    which records came; jobs that keep the first record of a key need the raw tables.
+    """
+
+    def __init__(self, spark: SparkSession, readings: str, instrument_log: str, pollutants: str):
+        super().__init__(spark, "")
+        self.paths = readings, instrument_log, pollutants
+
+    @cached_property
+    def raw_readings(self) -> DataFrame:
+        return exports.read_readings(self.spark, self.paths[0])
+
+    @cached_property
+    def raw_log(self) -> DataFrame:
+        return exports.read_instrument_log(self.spark, self.paths[1])
+
+    @cached_property
+    def pollutants(self) -> DataFrame:
+        return exports.read_pollutants(self.spark, self.paths[2])
+
+    @cached_property
+    def readings(self) -> DataFrame:
+        return exports.with_record_id(super().readings)
+
+    @cached_property
+    def log(self) -> DataFrame:
+        return exports.with_record_id(super().log)

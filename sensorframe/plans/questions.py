@@ -16,7 +16,7 @@ from sensorframe.operators.valid import BANDS, band_of, calendar_features, readi
 from sensorframe.operators.cleaning import instrument_key_conflicts as _conflicts
 from sensorframe.operators.cleaning import instrument_log_rejects as _log_rejects
 from sensorframe.operators.cleaning import readings_rejects as _readings_rejects
-from sensorframe.plans.inputs import Inputs
+from sensorframe.plans.inputs import ExportInputs, Inputs
 from sensorframe.sources.scan import POLLUTANT_COLUMNS
 
 # Parameters of the published questions.
@@ -276,6 +276,19 @@ def station_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The combined report.
 def air_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Q1-Q6 as one record, from the raw tables of a folder."""
+    return report_on(Inputs(spark, data_dir))
+
+
+def export_report(spark: SparkSession, readings: str, instrument_log: str, pollutants: str) -> DataFrame:
+    """Q1-Q6 as one record, from the three original CSV exports.
+
+    Without record identities, rows whose parsed fields are all equal count once.
+    """
+    return report_on(ExportInputs(spark, readings, instrument_log, pollutants))
+
+
+def report_on(inputs: Inputs) -> DataFrame:
     """Q1-Q6 as one record.
 
     The valid readings of the four question pollutants are reduced in one
@@ -287,11 +300,10 @@ def air_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from sensorframe.session import checkpointed
 
-    inputs = Inputs(spark, data_dir)
     valid = inputs.valid([Q1_POLLUTANT, Q2_POLLUTANT, Q3_POLLUTANT, Q6_POLLUTANT])
     groups = checkpointed(question_groups(valid, inputs.thresholds))
     faults = checkpointed(stats.station_fault_counts(_clean_log_where(inputs, F.col("status") != 0)))
-    return report_from(spark, groups, faults)
+    return report_from(inputs.spark, groups, faults)
 
 
 def question_groups(valid: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -386,3 +398,12 @@ def write_answers(spark: SparkSession, data_dir: str, out_path: str) -> DataFram
     write_text_document(doc, out_path)
     return doc
 
+
+def write_export_answers(spark: SparkSession, readings: str, instrument_log: str, pollutants: str, out_path: str) -> DataFrame:
+    """Answer the questions from CSV exports and write the document, replacing earlier output; returns the report."""
+    from sensorframe.session import checkpointed
+    from sensorframe.sinks.documents import write_text_document
+
+    report = checkpointed(export_report(spark, readings, instrument_log, pollutants))
+    write_text_document(document_of(report), out_path)
+    return report
