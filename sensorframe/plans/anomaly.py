@@ -15,6 +15,7 @@ from sensorframe.operators import classify
 from sensorframe.operators.classify import ForestSettings
 from sensorframe.operators.horizon import calendar_columns, hourly_grid_aligned, with_key_text
 from sensorframe.plans.forecast import series_by_station
+from sensorframe.operators.risk import status_probabilities
 from sensorframe.plans.inputs import Inputs
 from sensorframe.sources.tables import INSTRUMENT_LOG, POLLUTANTS, files_state
 
@@ -157,6 +158,21 @@ def score_with_saved_forest(spark: SparkSession, data_dir: str, model_path: str)
     return horizon_scores(horizon(Inputs(spark, data_dir)), lookup)
 
 
+def instrument_status_risk(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
+    """Probability of every status seen in training for each horizon hour of the anomaly jobs.
+
+    Unlike the forest of :func:`anomaly_forecast`, which gives one status per
+    hour, this one resamples single rows per tree and keeps the leaves' shares, so
+    hours can be ranked by risk when maintenance is planned.
+    """
+    from sensorframe.session import checkpointed
+
+    inputs = Inputs(spark, data_dir)
+    risk = checkpointed(status_probabilities(split_rows(inputs).where(F.col("part") == "train"), trees))
+    # At most 2,016 cells per status.
+    return horizon(inputs).join(F.broadcast(risk), classify.FEATURES).select("station_code", "ts", "status", "probability")
+
+
 def instrument_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive not-normal clock hours per station and item, with their dominant status.
 
