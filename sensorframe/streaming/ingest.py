@@ -121,22 +121,17 @@ def stream_clean_readings_into(spark: SparkSession, source: str, out: ReadingTab
     run_to_end(query)
 
 
-def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean readings table as built by the readings stream."""
-    base = run_dir(spark, "stream-clean-readings")
+def stream_clean_readings(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """The clean readings table as built by the readings stream.
+
+    A later call with the same ``base`` folder goes on where this one stopped.
+    """
+    base = base or run_dir(spark, "stream-clean-readings")
     out = ReadingTables(f"{base}/clean", f"{base}/rejects")
     stream_clean_readings_into(spark, table_path(data_dir, READINGS), out, f"{base}/_checkpoint")
     return keyed_table.table_rows(spark, out.clean)
 
 
-def keyed_rows(scanned: DataFrame, names: DataFrame) -> DataFrame:
-    """Parsed log rows with all key fields, labelled with pollutant and hour."""
-    valid = cleaning.drop_incomplete(scanned, ["ts", "station_code", "item_code", "status"])
-    return valid.join(F.broadcast(names), "item_code", "left").select(
-        "ts", "station_code", "item_code", "record_id", "status", "pollutant", floor_hour("ts").alias("hour_ts")
-    )
-
-
 def label_keyed(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Add the pollutant name and clock hour to merged keyed-log rows."""
     return rows.join(F.broadcast(names), "item_code", "left").select(
@@ -156,9 +151,12 @@ def ingest_keyed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tab
     keyed_table.merge_delivery(spark, table, rows, KEY, batch_id, finish=lambda new: label_keyed(new, names))
 
 
-def stream_instrument_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed log as built by the instrument log stream."""
-    base = run_dir(spark, "stream-keyed-log")
+def stream_instrument_keyed(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """The keyed log as built by the instrument log stream.
+
+    A later call with the same ``base`` folder goes on where this one stopped.
+    """
+    base = base or run_dir(spark, "stream-keyed-log")
     table = f"{base}/keyed"
     names = lookups.names_by_code(scan_pollutants(read_table(spark, data_dir, POLLUTANTS))).persist()
     stream = raw_stream(spark, table_path(data_dir, INSTRUMENT_LOG), INSTRUMENT_LOG.schema)
@@ -172,14 +170,15 @@ def stream_instrument_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_table.table_rows(spark, table)
 
 
-def stream_status_counts_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_counts_by_station(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Running log rows per station and status, with copies counted once across batches.
 
     Deduplication and counting are Spark's own stateful operators; the state
     lives in the checkpoint, and each micro-batch writes the full, small count
     table as partition ``delivery=<batch>``. The newest partition is current.
+    A later call with the same ``base`` folder goes on where this one stopped.
     """
-    base = run_dir(spark, "stream-status-counts")
+    base = base or run_dir(spark, "stream-status-counts")
     table = f"{base}/counts"
     parsed = scan_instrument_log(raw_stream(spark, table_path(data_dir, INSTRUMENT_LOG), INSTRUMENT_LOG.schema))
     clean = cleaning.drop_incomplete(parsed, ["ts", "station_code", "status"]).dropDuplicates(["record_id"])

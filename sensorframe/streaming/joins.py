@@ -48,8 +48,7 @@ class JoinedState:
         self.readings = f"{base}/readings"
         self.log = f"{base}/normal_log"
         self.deltas = f"{base}/deltas"
-        self.clock = f"{base}/clock"
-        self.finished = f"{base}/finished"
+        self.means = f"{base}/means"
 
 
 def new_matches(spark: SparkSession, batch: DataFrame, b: int, state: JoinedState, codes: DataFrame,
@@ -68,9 +67,10 @@ def new_matches(spark: SparkSession, batch: DataFrame, b: int, state: JoinedStat
     keyed_table.merge_delivery(spark, state.log, log, ["record_id"], b, identical_copies=True)
     new_r = keyed_table.read_partition(spark, state.readings, b)
     new_l = keyed_table.read_partition(spark, state.log, b).drop("record_id")
-    all_l = keyed_table.rows_before(spark, state.log, b, inclusive=True).drop("record_id")
+    # Matches share their time, so only the months of the new rows are read.
+    all_l = keyed_table.rows_before(spark, state.log, b, inclusive=True, months=keyed_table.months_in(new_r)).drop("record_id")
     parts = [valid_readings_long(new_r, all_l, codes)]
-    old_r = keyed_table.rows_before(spark, state.readings, b)
+    old_r = keyed_table.rows_before(spark, state.readings, b, months=keyed_table.months_in(new_l))
     if old_r is not None:
         parts.append(valid_readings_long(old_r, new_l, codes))
     out = parts[0]
@@ -89,9 +89,12 @@ def _run(spark: SparkSession, data_dir: str, base: str, handle) -> None:
     run_to_end(query)
 
 
-def stream_pm25_band_counts(spark: SparkSession, data_dir: str, pollutant: str = "PM2.5") -> DataFrame:
-    """Quality-band counts of valid PM2.5 readings, updated as both streams arrive."""
-    base = run_dir(spark, "stream-band-counts")
+def stream_pm25_band_counts(spark: SparkSession, data_dir: str, pollutant: str = "PM2.5", base: str | None = None) -> DataFrame:
+    """Quality-band counts of valid PM2.5 readings, updated as both streams arrive.
+
+    A later call with the same ``base`` folder goes on where this one stopped.
+    """
+    base = base or run_dir(spark, "stream-band-counts")
     state = JoinedState(base)
     dim = scan_pollutants(read_table(spark, data_dir, POLLUTANTS))
     codes = lookups.reading_pollutant_codes(dim, [pollutant]).persist()
@@ -117,20 +120,29 @@ def stream_pm25_band_counts(spark: SparkSession, data_dir: str, pollutant: str =
 LATENESS = dt.timedelta(hours=48)
 
 
-def stream_hourly_station_means(spark: SparkSession, data_dir: str, lateness: dt.timedelta = LATENESS) -> DataFrame:
+def stream_hourly_station_means(spark: SparkSession, data_dir: str, lateness: dt.timedelta = LATENESS,
+                                base: str | None = None) -> DataFrame:
     """Hourly station means of valid readings from both streams, ignoring records received too late.
 
     A record is late when it arrives more than ``lateness`` after its own
     measurement time; late readings and late log records never enter the
     state, so a reading whose only normal log record is late does not count.
+    The result is the table that the stream keeps under ``base``; a later call
+    with the same folder goes on where this one stopped.
     """
-    state = run_hourly_station_means(spark, data_dir, run_dir(spark, "stream-hourly-means"), lateness)
-    return hourly_means_of(keyed_table.table_rows(spark, state.deltas))
+    state = run_hourly_station_means(spark, data_dir, base or run_dir(spark, "stream-hourly-means"), lateness)
+    return spark.read.parquet(state.means).drop(keyed_table.MONTH)
 
 
 def run_hourly_station_means(spark: SparkSession, data_dir: str, base: str,
                              lateness: dt.timedelta = LATENESS) -> JoinedState:
-    """Run the hourly-means streams over everything available into the tables under ``base``."""
+    """Run the hourly-means streams over everything available into the tables under ``base``.
+
+    Every batch works out the months it brought matches for anew, from the sums of
+    all batches so far, and replaces them in the table of means. Hours that were
+    there before are corrected that way, in whatever order records arrive; a batch
+    that is repeated after a stop replaces the same months by the same rows.
+    """
     state = JoinedState(base)
     dim = scan_pollutants(read_table(spark, data_dir, POLLUTANTS))
     codes = lookups.reading_pollutant_codes(dim).persist()
@@ -144,7 +156,9 @@ def run_hourly_station_means(spark: SparkSession, data_dir: str, base: str,
                 F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")
             )
             keyed_table.write_partition(delta, state.deltas, b)
-        emit_finished_hours(spark, state, batch, b, lateness)
+        months = keyed_table.months_in(keyed_table.read_partition(spark, state.deltas, b))
+        sums = keyed_table.rows_before(spark, state.deltas, b, inclusive=True, months=months)
+        keyed_table.replace_months(hourly_means_of(sums), state.means)
 
     _run(spark, data_dir, base, handle)
     return state
@@ -156,39 +170,3 @@ def hourly_means_of(deltas: DataFrame) -> DataFrame:
         (F.sum("total") / F.sum("n")).alias("mean"), F.sum("n").alias("n")
     )
 
-
-def emit_finished_hours(spark: SparkSession, state: JoinedState, batch: DataFrame, b: int,
-                        lateness: dt.timedelta) -> None:
-    """Append the hours that no on-time record can still reach, once, as partition ``b``.
-
-    Each stream has an arrival clock, the largest ``received_at`` seen so far,
-    and the slower one counts. An on-time record for hour h arrives by h + 1
-    hour + ``lateness``, so once both clocks pass that, records arriving in
-    received order can no longer change the hour.
-    """
-    if b in keyed_table.committed_deliveries(spark, state.finished):
-        return
-    previous = _slower_clock(keyed_table.rows_before(spark, state.clock, b))
-    if b not in keyed_table.committed_deliveries(spark, state.clock):
-        seen = batch.groupBy("kind").agg(F.max("received_at").alias("clock"))
-        keyed_table.write_partition(seen, state.clock, b)
-    clock = _slower_clock(keyed_table.rows_before(spark, state.clock, b, inclusive=True))
-    if clock is None:
-        keyed_table.write_partition(hourly_means_of(keyed_table.table_rows(spark, state.deltas)).limit(0), state.finished, b)
-        return
-    horizon = dt.timedelta(hours=1) + lateness
-    done_before = F.lit(previous - horizon) if previous is not None else None
-    deltas = keyed_table.rows_before(spark, state.deltas, b, inclusive=True)
-    ready = deltas.where(F.col("hour_ts") <= F.lit(clock - horizon))
-    if done_before is not None:
-        ready = ready.where(F.col("hour_ts") > done_before)
-    keyed_table.write_partition(hourly_means_of(ready), state.finished, b)
-
-
-def _slower_clock(seen: DataFrame | None) -> dt.datetime | None:
-    """The latest arrival of the stream that is behind; None until both have delivered."""
-    if seen is None:
-        return None
-    latest = seen.groupBy("kind").agg(F.max("clock").alias("clock")).where("clock IS NOT NULL")
-    slower = latest.agg(F.min("clock").alias("clock"), F.count(F.lit(1)).alias("streams")).first()
-    return slower["clock"] if slower["streams"] == 2 else None

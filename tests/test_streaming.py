@@ -1,6 +1,7 @@
 """Streams and delivery merges: restarts repeat nothing and final tables equal batch cleaning."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -116,32 +117,106 @@ def test_keyed_log_never_overwrites_a_stored_key(spark, tmp_path):
     assert streamed == got
 
 
-def test_finished_hours_are_final_and_complete(spark, sf0001, tmp_path):
-    from sensorframe.streaming import joins
+def test_repeated_backlog_changes_nothing(spark, tmp_path):
+    day = dt.datetime(2023, 1, 31)
+    rows = [(i % 9, day + dt.timedelta(days=i % 9), i, 1 + i % 3) for i in range(40)]
+    df = spark.createDataFrame(rows, "record_id long, ts timestamp_ntz, v int, delivery int")
+    table = str(tmp_path / "t")
+    keyed_table.merge_backlog(spark, table, df, ["record_id"], order="v")
+    first = sorted(keyed_table.table_rows(spark, table).collect())
+    assert len(first) == 9 and keyed_table.committed_deliveries(spark, table) == {1, 2, 3}
+    for _ in range(2):
+        keyed_table.merge_backlog(spark, table, df, ["record_id"], order="v")
+        assert not keyed_table.merge_delivery(spark, table, df.where("delivery = 2").drop("delivery"), ["record_id"], 2, order="v")
+    assert sorted(keyed_table.table_rows(spark, table).collect()) == first
+
+
+def test_interrupted_backlog_is_merged_again(spark, tmp_path):
+    """A partition without its marker doesn't count, and is replaced."""
+    ts = dt.datetime(2023, 1, 31)
+    df = spark.createDataFrame([(1, ts, 1), (2, ts, 2), (1, ts, 2)], "record_id long, ts timestamp_ntz, delivery int")
+    whole, torn = str(tmp_path / "whole"), str(tmp_path / "torn")
+    keyed_table.merge_backlog(spark, whole, df, ["record_id"])
+    keyed_table.merge_backlog(spark, torn, df, ["record_id"])
+    (tmp_path / "torn" / "delivery=2" / keyed_table.COMMITTED).unlink()
+    assert [r.record_id for r in keyed_table.table_rows(spark, torn).collect()] == [1]
+    keyed_table.merge_backlog(spark, torn, df, ["record_id"])
+    assert sorted(keyed_table.table_rows(spark, torn).collect()) == sorted(keyed_table.table_rows(spark, whole).collect())
+
+
+def test_merge_reads_only_its_months(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = lambda *months: spark.createDataFrame([(m, dt.datetime(2023, m, 5)) for m in months], "record_id long, ts timestamp_ntz")
+    keyed_table.merge_delivery(spark, table, rows(1, 2, 3), ["record_id"], 0)
+    held = keyed_table.read_table(spark, table, keyed_table.months_in(rows(3, 4)))
+    assert [r.record_id for r in held.collect()] == [3]
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"month#\d+ IN \(202303,202304\)\], PushedFilters: \[\]", plan)       # a filter on folders, not on rows
+    keyed_table.merge_delivery(spark, table, rows(3, 4), ["record_id"], 1)
+    assert sorted(r.record_id for r in keyed_table.table_rows(spark, table).collect()) == [1, 2, 3, 4]
+
+
+def test_empty_deliveries_leave_an_empty_table(spark, tmp_path):
+    table = str(tmp_path / "t")
+    none = spark.createDataFrame([], "record_id long, ts timestamp_ntz")
+    keyed_table.merge_delivery(spark, table, none, ["record_id"], 0)
+    assert keyed_table.table_rows(spark, table).columns == ["record_id", "ts"]
+    assert keyed_table.table_rows(spark, table).count() == keyed_table.read_partition(spark, table, 0).count() == 0
+
+
+def _hour_rows():
+    """Made-up readings and log records of one station: some late, some sent twice, some for hours written before."""
+    start = dt.datetime(2023, 1, 30)
+    readings, log = [], []
+    for i in range(90):
+        ts = start + dt.timedelta(minutes=30 * i)
+        late = dt.timedelta(hours=49 if i % 11 == 5 else i % 7)
+        common = {"record_id": i, "measurement_date": str(ts), "station_code": "7"}
+        readings.append({**common, "so2": str(i), "received_at": ts + late})
+        log.append({**common, "item_code": "10", "instrument_status": "0", "received_at": ts + dt.timedelta(hours=50 if i % 13 == 2 else 1)})
+    return readings + readings[:5], log + log[:5]
 
-    state = joins.run_hourly_station_means(spark, sf0001, str(tmp_path / "hourly"))
-    result = joins.hourly_means_of(keyed_table.table_rows(spark, state.deltas))
-    assert keyed_table.committed_deliveries(spark, state.finished)
-    finished = keyed_table.table_rows(spark, state.finished)
-    keys = ["pollutant", "station_code", "hour_ts"]
-    assert finished.count() > 0
-    assert finished.groupBy(*keys).count().where("count > 1").count() == 0
-    joined = finished.alias("f").join(result.alias("r"), keys)
-    assert joined.count() == finished.count()
-    assert joined.where("abs(f.mean - r.mean) > 1e-9 or f.n <> r.n").count() == 0
 
+def test_streamed_hours_equal_the_batch_result_whatever_the_order(spark, tmp_path):
+    """One stream runs ahead, records come in no order, and the job is stopped and started again."""
+    import random
+
+    from sensorframe.streaming import joins
 
-def test_hours_wait_for_the_slower_stream(spark, tmp_path):
+    readings, log = _hour_rows()
+    random.Random(1).shuffle(readings)
+    folder, base = str(tmp_path / "data"), str(tmp_path / "state")
+    steps = [(readings[:30], log[:0]), (readings[30:40], log[60:]), (readings[40:], log[:30]), (readings[:0], log[30:60])]
+    R.pollutants(spark).write.parquet(f"{folder}/pollutants.parquet")
+    for some_readings, some_log in steps:
+        R.readings(spark, some_readings).coalesce(1).write.mode("append").parquet(f"{folder}/readings.parquet")
+        R.log(spark, some_log).coalesce(1).write.mode("append").parquet(f"{folder}/instrument_log.parquet")
+        joins.stream_hourly_station_means(spark, folder, base=base)
+    table = joins.stream_hourly_station_means(spark, folder, base=base).collect()
+    on_time = {r["record_id"]: r for r in readings if r["received_at"] <= dt.datetime.fromisoformat(r["measurement_date"]) + joins.LATENESS}
+    normal = {r["record_id"] for r in log if r["received_at"] <= dt.datetime.fromisoformat(r["measurement_date"]) + joins.LATENESS}
+    want: dict = {}
+    for i in on_time.keys() & normal:
+        hour = dt.datetime.fromisoformat(on_time[i]["measurement_date"]).replace(minute=0)
+        want.setdefault(("SO2", 7, hour), []).append(float(i))
+    assert {(r.pollutant, r.station_code, r.hour_ts): (r["mean"], r.n) for r in table} == {
+        key: (sum(v) / len(v), len(v)) for key, v in want.items()}
+    assert len(table) == len(want) > 40
+
+
+def test_streams_go_on_in_their_folder(spark, tmp_path):
+    """Started again after more records, each stream gives what one run over all of them gives."""
     from sensorframe.streaming import joins
 
-    state, hour = joins.JoinedState(str(tmp_path / "lagging")), dt.datetime(2023, 1, 1, 10)
-    delta = spark.createDataFrame([("SO2", 1, hour, 3.0, 2)],
-                                  "pollutant string, station_code int, hour_ts timestamp_ntz, total double, n long")
-    arrivals = [("r", dt.datetime(2023, 2, 1)), ("l", dt.datetime(2023, 1, 2)), ("l", dt.datetime(2023, 1, 20))]
-    finished = []
-    for b, arrival in enumerate(arrivals):
-        keyed_table.write_partition(delta if b == 1 else delta.limit(0), state.deltas, b)
-        batch = spark.createDataFrame([arrival], "kind string, received_at timestamp_ntz")
-        joins.emit_finished_hours(spark, state, batch, b, joins.LATENESS)
-        finished.append([(r.hour_ts, r.n) for r in keyed_table.table_rows(spark, state.finished).collect()])
-    assert finished == [[], [], [(hour, 2)]]
+    readings, log = _hour_rows()
+    parts, whole = str(tmp_path / "parts"), str(tmp_path / "whole")
+    R.write_tables(spark, whole, R.readings(spark, readings), R.log(spark, log), R.pollutants(spark))
+    streams = [ingest.stream_clean_readings, ingest.stream_instrument_keyed, ingest.stream_status_counts_by_station,
+               joins.stream_pm25_band_counts]
+    R.pollutants(spark).write.parquet(f"{parts}/pollutants.parquet")
+    for half in (slice(0, 50), slice(50, None)):
+        R.readings(spark, readings[half]).write.mode("append").parquet(f"{parts}/readings.parquet")
+        R.log(spark, log[half]).write.mode("append").parquet(f"{parts}/instrument_log.parquet")
+        results = [stream(spark, parts, base=str(tmp_path / stream.__name__)) for stream in streams]
+    for stream, result in zip(streams, results, strict=True):
+        assert sorted(result.collect(), key=str) == sorted(stream(spark, whole).collect(), key=str), stream.__name__
