@@ -89,8 +89,8 @@ def normal_log_rows(scanned: DataFrame, cluster_on: list[str] | None = None) ->
     return deduped.drop("record_id")
 
 
-def normal_pollutant_rows(scanned: DataFrame, codes: DataFrame, cluster_on: list[str]) -> DataFrame:
-    """Normal log rows of the pollutants in ``codes``, as ``(station_code, ts, pollutant)``.
+def normal_pollutant_rows(scanned: DataFrame, codes: DataFrame, cluster_on: list[str], *more: str) -> DataFrame:
+    """Normal log rows of the pollutants in ``codes``, as ``(station_code, ts, pollutant)`` and the columns in ``more``.
 
     The broadcast code lookup runs before deduplication, so only rows of the
     wanted items are shuffled. Deduplication keys include the pollutant, so a
@@ -101,7 +101,7 @@ def normal_pollutant_rows(scanned: DataFrame, codes: DataFrame, cluster_on: list
         & F.col("station_code").isNotNull()
         & F.col("item_code").isNotNull()
         & (F.col("status") == 0)
-    ).select("record_id", "station_code", "ts", "item_code")
+    ).select("record_id", "station_code", "ts", "item_code", *more)
     labelled = ok.join(F.broadcast(codes), "item_code").drop("item_code")
     return labelled.repartition(*cluster_on).dropDuplicates([*cluster_on, "pollutant", "record_id"]).drop("record_id")
 

@@ -38,6 +38,17 @@ def valid_from_labelled(readings: DataFrame, normal: DataFrame) -> DataFrame:
     )
 
 
+def valid_with_arrival(readings: DataFrame, normal: DataFrame) -> DataFrame:
+    """Valid readings with ``known_at``, when both the reading and its matching log record had been received.
+
+    ``normal`` are labelled normal log rows ``(station_code, ts, pollutant, received_at)``.
+    """
+    wide = readings.select("record_id", "station_code", "ts", "received_at", *[c for _, c in READING_POLLUTANTS])
+    joined = wide.join(normal.withColumnRenamed("received_at", "logged_at"), ["station_code", "ts"])
+    return joined.select("record_id", "station_code", "ts", "pollutant", value_of("pollutant").alias("value"),
+                         F.greatest("received_at", "logged_at").alias("known_at")).where(F.col("value").isNotNull())
+
+
 def readings_long(readings: DataFrame) -> DataFrame:
     """Long form of clean readings: one row per reading and present pollutant value, no status filter."""
     stacked = readings.select(

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.operators import cleaning, lookups
-from sensorframe.operators.valid import band_labels, valid_from_labelled
+from sensorframe.operators.valid import band_labels, valid_from_labelled, valid_with_arrival
 from sensorframe.sources import exports, scan
 from sensorframe.sources.scan import POLLUTANT_COLUMNS
 from sensorframe.sources.tables import (
@@ -123,6 +123,13 @@ class Inputs:
     def valid_long(self) -> DataFrame:
         return self.valid()
 
+    @cached_property
+    def valid_with_arrival(self) -> DataFrame:
+        """Valid readings of all six pollutants with the time at which they were known to be valid."""
+        readings = cleaning.readings_clustered(self.readings, self.JOIN_KEY)
+        normal = cleaning.normal_pollutant_rows(self.log, self.reading_codes(), self.JOIN_KEY, "received_at")
+        return valid_with_arrival(readings, normal.select("station_code", "ts", "pollutant", "received_at"))
+
     @cached_property
     def band_labels(self) -> DataFrame:
         return band_labels(self.valid_long, self.thresholds)
