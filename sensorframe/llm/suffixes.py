@@ -22,19 +22,31 @@ from sensorframe.llm.words import Words, split_words, windows
 RUN = 3
 
 
+def slid(keys: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every run of ``size`` neighbours, by doubling the runs."""
+    have = 1
+    while have < size:
+        step = min(have, size - have)
+        keys = pick(keys[:-step], keys[step:])
+        have += step
+    return keys
+
+
 def minimisers(words: Words, stretch: int) -> np.ndarray:
-    """Positions whose run of words has the smallest hash among ``stretch`` runs in a row of one text."""
+    """Positions whose run of words has the smallest hash of some ``stretch`` runs in a row of one text.
+
+    Of equal smallest hashes all count. The smallest key of a stretch is the
+    largest of such minima for some position in it, so two passes suffice.
+    """
     at, keys = windows(words, RUN)
     if len(at) < stretch:
         return at[:0]
-    smallest = np.lib.stride_tricks.sliding_window_view(keys, stretch).argmin(axis=1) + np.arange(len(keys) - stretch + 1)
-    # Only stretches inside one text count.
-    whole = at[stretch - 1:] - at[:len(at) - stretch + 1] == stretch - 1
+    least = slid(keys, stretch, np.minimum)
+    # Stretches across two texts don't count.
     text = words.text_of_word()[at]
-    whole &= text[stretch - 1:] == text[:len(text) - stretch + 1]
-    inside = np.zeros(len(keys), dtype=bool)
-    inside[smallest[whole]] = True
-    return at[inside]
+    least[text[stretch - 1:] != text[:len(text) - stretch + 1]] = 0
+    edge = np.zeros(stretch - 1, np.uint64)
+    return at[(slid(np.concatenate([edge, least, edge]), stretch, np.maximum) == keys) & (keys > 0)]
 
 
 def repeated_spans(documents: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from sensorframe.llm import blocks
-from sensorframe.llm.suffixes import repeated_spans
+from sensorframe.llm.suffixes import RUN, minimisers, repeated_spans
+from sensorframe.llm.words import split_words, windows
 
 
 @pytest.mark.parametrize("window", [10, 50])
@@ -32,3 +34,17 @@ def test_equals_brute_force(spark, monkeypatch, window):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {tuple(r) for r in repeated_spans(rows, window).collect()} == expected
     assert repeated_spans(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 5, 17])
+def test_minimisers_are_the_least_of_some_stretch(stretch):
+    rng = random.Random(stretch)
+    words = split_words(pa.array([" ".join(rng.choices("abcdefgh", k=k)) for k in (0, 4, stretch + 1, 90, stretch + 2, 300)]))
+    at, keys = (x.tolist() for x in windows(words, RUN))
+    text = words.text_of_word().tolist()
+    expected = set()
+    for i in range(len(at) - stretch + 1):
+        if text[at[i]] == text[at[i + stretch - 1]]:
+            part = keys[i:i + stretch]
+            expected |= {at[i + j] for j in range(stretch) if part[j] == min(part)}
+    assert set(minimisers(words, stretch).tolist()) == expected
