@@ -49,24 +49,27 @@ class ChatCodec:
         self.first = len(texts.pieces)
         self.marks = {mark: np.array([self.first + i], "<u4").tobytes() for i, mark in enumerate(CONTROL)}
 
-    def segments(self, role: str | None, text: str | None) -> list[bytes]:
-        """The packed ids of one turn: all before its text, the text, and the closing mark."""
-        body = self.texts.encode(escape(text or ""))
+    def segments(self, role: str | None, text: str | None) -> tuple[list[bytes], int]:
+        """The packed ids of one turn - all before its text, the text, the closing mark - and their length as text."""
+        safe = escape(text or "")
+        body = self.texts.encode(safe)
         if role in MARKS:
             opening, closing = MARKS[role]
-            return [self.marks[opening], body, self.marks[closing]]
-        name = self.texts.encode(escape(role or ""))
-        return [self.marks[OTHER[0]] + name + self.marks[OTHER[1]], body, self.marks[OTHER[2]]]
-
-    def assemble(self, turns: Sequence[tuple[str | None, str | None]], learned: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all turns, and which of them count for the loss: the texts of ``learned`` roles."""
-        parts = [segment for role, text in turns for segment in self.segments(role, text)]
+            return [self.marks[opening], body, self.marks[closing]], len(opening) + len(safe) + len(closing)
+        name = escape(role or "")
+        start = self.marks[OTHER[0]] + self.texts.encode(name) + self.marks[OTHER[1]]
+        return [start, body, self.marks[OTHER[2]]], sum(map(len, (*OTHER, name, safe)))
+
+    def assemble(self, turns: Sequence[tuple[str | None, str | None]], learned: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids of all turns, which of them count for the loss (the texts of ``learned`` roles), and their length as text."""
+        made = [self.segments(role, text) for role, text in turns]
+        parts = [part for own, _ in made for part in own]
         ends = np.cumsum([len(part) // 4 for part in parts], dtype=np.int64)
         asked = np.array([role in learned for role, _ in turns], dtype=bool)
         steps = np.zeros(int(ends[-1]) + 1 if len(ends) else 1, np.int64)
         np.add.at(steps, ends[0::3][asked], 1)              # a text starts where the part before it ends
         np.add.at(steps, ends[1::3][asked], -1)
-        return np.frombuffer(b"".join(parts), "<u4"), np.cumsum(steps)[:-1] > 0
+        return np.frombuffer(b"".join(parts), "<u4"), np.cumsum(steps)[:-1] > 0, sum(size for _, size in made)
 
     def text_of(self, ids: np.ndarray) -> str:
         return self.texts.decode(ids.astype("<u4").tobytes()).decode()
@@ -118,14 +121,14 @@ def format_conversations(conversations: DataFrame, rank_file: str, learned: Sequ
             for at in range(0, len(whole), STEP_BLOCKS):
                 batch = whole.slice(at, STEP_BLOCKS)
                 done = [chat.assemble([(t["role"], t["text"]) for t in turns], learned) for turns in batch["turns"].to_pylist()]
-                offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _ in done)]), pa.int32())
-                ids = np.concatenate([ids for ids, _ in done]).astype(np.int32)
-                loss = np.concatenate([mask for _, mask in done])
+                offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in done)]), pa.int32())
+                ids = np.concatenate([ids for ids, _, _ in done]).astype(np.int32)
+                loss = np.concatenate([mask for _, mask, _ in done])
                 yield pa.record_batch({
                     "conv_id": batch["conv_id"], "block": batch["block"],
                     "ids": pa.ListArray.from_arrays(offsets, pa.array(ids)),
                     "loss": pa.ListArray.from_arrays(offsets, pa.array(loss)),
-                    "n_chars": pa.array([len(chat.render(ids)) for ids, _ in done], pa.int64())})
+                    "n_chars": pa.array([size for *_, size in done], pa.int64())})
         chat.texts.clear()
         release_memory()
 

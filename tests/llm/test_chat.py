@@ -34,7 +34,8 @@ def test_escaping_is_reversible(text):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", "tool", "", None]), st.none() | quoting)))
 def test_turns_are_read_back(chat, turns):
-    ids, loss = chat.assemble(turns, ["assistant"])
+    ids, loss, size = chat.assemble(turns, ["assistant"])
+    assert size == len(chat.render(ids))
     read = list(chat.read(ids, loss))
     assert [(role, text) for role, text, _ in read] == [(role or "", text or "") for role, text in turns]
     assert [learned for *_, learned in read] == [text or "" if role == "assistant" else "" for role, text in turns]
