@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from sensorframe.functions.calendar import floor_hour
 from sensorframe.operators import cleaning, lookups
@@ -39,11 +40,19 @@ def stream_path(path: str) -> str:
 
 
 def raw_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    """A raw table read as a stream with its declared schema, oldest file first."""
-    reader = spark.readStream.schema(schema)
+    """A raw table read as a stream with its declared schema, oldest file first.
+
+    Column names are matched without outer white space; a missing column fails,
+    where a stream would read nulls.
+    """
+    stored = {c.strip(): c for c in spark.read.parquet(path).columns}
+    missing = [c for c in schema.names if c not in stored]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    reader = spark.readStream.schema(StructType([StructField(stored[f.name], f.dataType) for f in schema]))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(path)).toDF(*schema.names)
 
 
 def run_to_end(query) -> None:

@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorframe.operators import cleaning
@@ -220,3 +221,14 @@ def test_streams_go_on_in_their_folder(spark, tmp_path):
         results = [stream(spark, parts, base=str(tmp_path / stream.__name__)) for stream in streams]
     for stream, result in zip(streams, results, strict=True):
         assert sorted(result.collect(), key=str) == sorted(stream(spark, whole).collect(), key=str), stream.__name__
+
+
+def test_streams_match_column_names_and_miss_none(spark, tmp_path):
+    rows = R.log(spark, _log_rows(dt.datetime(2023, 5, 1)))
+    folder = str(tmp_path / "data")
+    R.pollutants(spark).write.parquet(f"{folder}/pollutants.parquet")
+    rows.withColumnRenamed("station_code", " station_code ").write.parquet(f"{folder}/instrument_log.parquet")
+    assert ingest.stream_instrument_keyed(spark, folder).count() == 3
+    rows.drop("item_code").write.mode("overwrite").parquet(f"{folder}/instrument_log.parquet")
+    with pytest.raises(ValueError, match="item_code"):
+        ingest.stream_instrument_keyed(spark, folder)
