@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,16 @@ def in_steps(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Record
 def class_counts(rows: DataFrame, text: str, label: str, cells_of: Callable, cells: int) -> np.ndarray:
     """Features per class (0, 1) and cell over all rows, as an array of shape (2, cells).
 
-    ``cells_of(texts)`` returns the features' cells and the texts' offsets among
-    them. Every task adds up its own rows; the sums meet slice by slice, and the
+    ``cells_of(texts)`` yields, in one or more steps, the features' cells and the
+    number of each one's text. Every task adds up its own rows; the sums meet slice by slice, and the
     fixed number of cells bounds what reaches the driver.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * cells, np.int64)
         for batch in in_steps(batches, "text"):
-            found, offsets = cells_of(batch["text"])
-            classes = np.repeat(batch["label"].to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
-            counts += np.bincount(classes * cells + found, minlength=2 * cells)
+            labels = batch["label"].to_numpy(zero_copy_only=False).astype(np.int64)
+            for found, text in cells_of(batch["text"]):
+                counts += np.bincount(labels[text] * cells + found, minlength=2 * cells)
         if counts.any():
             yield pa.record_batch({"slice": pa.array(range(SLICES), pa.int32()), "counts": pa.array(
                 [part.tobytes() for part in np.split(counts, SLICES)], pa.binary())})
@@ -54,6 +55,23 @@ def class_counts(rows: DataFrame, text: str, label: str, cells_of: Callable, cel
     return counts.reshape(2, cells)
 
 
+def sized_counts(rows: DataFrame, text: str, label: str, cells_of: Callable, least: int, most: int) -> np.ndarray:
+    """:func:`class_counts` in a table with room for the features, so that few of them share a cell.
+
+    ``cells_of(texts, cells)`` also gets the number of cells. That of used cells
+    tells how many different features there are; if more than a third is used,
+    they are counted again in a table of four cells or more for each, ``most`` at most.
+    """
+    cells = least
+    while True:
+        counts = class_counts(rows, text, label, partial(cells_of, cells=cells), cells)
+        used = np.count_nonzero(counts.any(axis=0)) / cells
+        if used <= 1 / 3 or cells >= most:
+            return counts
+        features = -cells * np.log(max(1 - used, 1 / cells))
+        cells = min(most, 1 << int(np.ceil(np.log2(4 * features))))
+
+
 def bounded_sample(rows: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
     """All distinct rows with a key, or about ``most`` of them, taken by the key's hash.
 

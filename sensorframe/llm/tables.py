@@ -12,6 +12,15 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def free_names(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with columns named ``own_0``, ``own_1`` and so on, and those names by the former ones.
+
+    Steps that add columns can then neither hide one of the caller's nor trip over a dot in its name.
+    """
+    names = {name: f"own_{i}" for i, name in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder of the shared storage and read back.
 

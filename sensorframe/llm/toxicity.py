@@ -17,12 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from sensorframe.llm.cells import bounded_sample, class_counts, in_steps, logistic_curve
-from sensorframe.llm.tables import corpus_table
+from sensorframe.llm.cells import bounded_sample, in_steps, logistic_curve, sized_counts
+from sensorframe.llm.tables import corpus_table, free_names
 from sensorframe.llm.words import PUNCTUATION, split_words
 
-# Tokens are hashed into this many cells, which bounds the model at 8 MB for any corpus.
-CELLS = 1 << 20
+# Tokens are hashed into at least and at most so many cells, by how many different ones the training texts hold.
+CELLS = (1 << 20, 1 << 24)
+# The prior spreads over a vocabulary of this size.
+VOCABULARY = 1 << 20
 PRIOR = 20.0
 COST = 0.7
 SIGNIFICANT = 0.01
@@ -44,35 +46,42 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score) of a sequence, in one pass.
 
     No segment can be widened, narrowed or joined with another for a higher
-    score. Neighbours of the same sign act as one item.
+    score. Neighbours of the same sign act as one item. Every segment knows the
+    last one before it that starts from a lower total; searches follow these
+    steps, each taken once, so the time is linear in the length.
     """
     if not len(scores):
         return []
     turns = np.flatnonzero(np.append(True, (scores[1:] > 0) != (scores[:-1] > 0)))
     sums = np.add.reduceat(scores, turns)
     ends = np.append(turns[1:], len(scores))
-    found: list[tuple[int, int, float, float]] = []      # start, end, total before, total through
+    found: list[tuple[int, int, float, float, int]] = []      # start, end, total before, total through, last lower one
     total = 0.0
     for start, end, value in zip(turns.tolist(), ends.tolist(), sums.tolist(), strict=True):
         before, total = total, total + value
         if value <= 0:
             continue
-        left, through = before, total
+        left, through, at = before, total, len(found) - 1
         while True:
-            at = len(found) - 1
             while at >= 0 and found[at][2] >= left:
-                at -= 1
+                at = found[at][4]
             if at < 0 or found[at][3] >= through:
                 break
-            start, left = found[at][0], found[at][2]
+            start, _, left, _, lower = found[at]
             del found[at:]
-        found.append((start, end, left, through))
-    return [(start, end, through - left) for start, end, left, through in found]
+            at = lower
+        found.append((start, end, left, through, at))
+    return [(start, end, through - left) for start, end, left, through, _ in found]
 
 
-def _cells(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _cells(texts: pa.Array | pa.ChunkedArray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts, PUNCTUATION, lower=True)
-    return (words.hashes & np.uint64(CELLS - 1)).astype(np.int64), words.offsets
+    return (words.hashes & np.uint64(cells - 1)).astype(np.int64), words.offsets
+
+
+def _counted(texts: pa.Array, cells: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    found, offsets = _cells(texts, cells)
+    yield found, np.repeat(np.arange(len(texts)), np.diff(offsets))
 
 
 def token_scores(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float, float]:
@@ -85,10 +94,10 @@ def token_scores(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, floa
     """
     toxic_share = (toxic.sum() + 1) / (clean.sum() + toxic.sum() + 2)
     prior = np.array([1 - toxic_share, toxic_share]) * PRIOR
-    chances = [np.log((counts + own) / (counts.sum() + own * CELLS))
+    chances = [np.log((counts + own) / (counts.sum() + own * VOCABULARY))
                for counts, own in zip((clean, toxic), prior, strict=True)]
     scores = np.round(chances[1] - chances[0] - COST, 4)
-    weight = (clean + 1 / CELLS) / (clean.sum() + 1)
+    weight = (clean + 1 / len(clean)) / (clean.sum() + 1)
     low, high = 1e-3, 50.0
     for _ in range(60):
         middle = (low + high) / 2
@@ -123,7 +132,7 @@ def _with_evidence(documents: DataFrame, model: ToxicityModel, text: str, keep:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_steps(batches, text):
-            cells, offsets = _cells(batch[text])
+            cells, offsets = _cells(batch[text], len(sent.value.scores))
             found = [segments_of(sent.value, cells[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             certain = [[dict(zip(("start", "end", "surprise"), s, strict=True)) for s in x
                         if s[2] > -np.log(SIGNIFICANT)] for x in found]
@@ -143,7 +152,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """
     labelled = labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
     aside = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    clean, toxic = class_counts(labelled.where(~aside), "text", "toxic", _cells, CELLS)
+    clean, toxic = sized_counts(labelled.where(~aside), "text", "toxic", _counted, *CELLS)
     model = ToxicityModel(*token_scores(clean, toxic))
     level = F.round(F.least(F.greatest("evidence", F.lit(-20.0)), F.lit(60.0)) * 5) / 5
     rows = _with_evidence(labelled.where(aside), model, "text", ["toxic"]).groupBy(level.alias("level"), "toxic").count().collect()
@@ -159,11 +168,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     no segment and get the score of no evidence. Only the text is looked at;
     columns named like the new ones are replaced, all others kept.
     """
-    keep = [c for c in documents.columns if c not in (*TOXIC, "evidence")]
-    found = _with_evidence(documents, model, text, keep)
+    documents, own = free_names(documents)
+    keep = [own[c] for c in own if c.lower() not in TOXIC]
+    found = _with_evidence(documents, model, own[text], keep)
     score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("evidence") + F.lit(model.offset))))
     return found.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int")) \
-        .select(*keep, "score", "predicted", "segments")
+        .select(*[F.col(own[c]).alias(c) for c in own if own[c] in keep], "score", "predicted", "segments")
 
 
 def held_out(id_column: str | Column, folds: int = 5) -> Column:

@@ -13,15 +13,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sensorframe.llm.cells import class_counts, logistic_curve
+from sensorframe.llm.cells import logistic_curve, sized_counts
 from sensorframe.llm.tables import corpus_table
 from sensorframe.llm.words import mix, text_bytes
 
 # (verdict, host, start of the path)
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 ORDER = 5
-CELLS = 1 << 21
+# Contexts are hashed into at least and at most so many cells, by how many different ones the ruled URLs hold.
+CELLS = (1 << 21, 1 << 24)
 STRENGTH = 4.0
+# Characters looked at in one step; each takes about 150 bytes there, however long its URL.
+STEP_CHARS = 500_000
 OPEN, CLOSE = "\x02" * ORDER, "\x03"
 
 
@@ -41,27 +44,30 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return rule, verdict
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Cells of every character's contexts and of the contexts with the character.
+def _features(texts: pa.Array, cells: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cells of every character's contexts and of the contexts with the character, in steps.
 
-    Returns an array (order, 2, characters) and the texts' offsets among the characters.
+    Yields arrays of shape (order, 2, characters) with the characters' text numbers.
     """
     data, offsets = text_bytes(texts)
     eight = np.ndarray(len(data), dtype="<u8", buffer=np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
-    sizes = np.diff(offsets) - ORDER
-    at = np.arange(sizes.sum()) + np.repeat(offsets[:-1] + ORDER - (np.cumsum(sizes) - sizes), sizes)
-    out = np.empty((ORDER + 1, 2, len(at)), np.int64)
-    for order in range(ORDER + 1):
-        for more in range(2):
-            keep = np.uint64((1 << 8 * (order + more)) - 1)
-            key = (eight[at - order] & keep) << np.uint64(8) | np.uint64(2 * order + more)
-            out[order, more] = mix(key) & np.uint64(CELLS - 1)
-    return out, np.concatenate([[0], np.cumsum(sizes)])
+    for start in range(0, len(data), STEP_CHARS):
+        at = np.arange(start, min(start + STEP_CHARS, len(data)))
+        text = np.searchsorted(offsets, at, side="right") - 1
+        judged = at - offsets[text] >= ORDER
+        at, text = at[judged], text[judged]
+        out = np.empty((ORDER + 1, 2, len(at)), np.int64)
+        for order in range(ORDER + 1):
+            for more in range(2):
+                keep = np.uint64((1 << 8 * (order + more)) - 1)
+                key = (eight[at - order] & keep) << np.uint64(8) | np.uint64(2 * order + more)
+                out[order, more] = mix(key) & np.uint64(cells - 1)
+        yield out, text
 
 
-def _counted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    cells, offsets = _features(texts)
-    return cells.transpose(2, 0, 1).ravel(), offsets * 2 * (ORDER + 1)
+def _counted(texts: pa.Array, cells: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for found, text in _features(texts, cells):
+        yield found.ravel(), np.tile(text, 2 * (ORDER + 1))
 
 
 def log_ratio(counts: np.ndarray, texts: pa.Array) -> np.ndarray:
@@ -69,15 +75,17 @@ def log_ratio(counts: np.ndarray, texts: pa.Array) -> np.ndarray:
 
     Each order smooths its estimate with the one below, down to equal chances for all bytes.
     """
-    cells, offsets = _features(texts)
-    logs = []
-    for own in counts:
-        chance = np.full(cells.shape[2], 1 / 256)
-        for order in range(ORDER + 1):
-            chance = (own[cells[order, 1]] + STRENGTH * chance) / (own[cells[order, 0]] + STRENGTH)
-        logs.append(np.log(chance))
-    total = np.concatenate([[0.0], np.cumsum(logs[1] - logs[0])])
-    return (total[offsets[1:]] - total[offsets[:-1]]) / np.diff(offsets)
+    total, size = np.zeros(len(texts)), np.zeros(len(texts))
+    for cells, text in _features(texts, counts.shape[1]):
+        logs = []
+        for own in counts:
+            chance = np.full(cells.shape[2], 1 / 256)
+            for order in range(ORDER + 1):
+                chance = (own[cells[order, 1]] + STRENGTH * chance) / (own[cells[order, 0]] + STRENGTH)
+            logs.append(np.log(chance))
+        total += np.bincount(text, logs[1] - logs[0], minlength=len(texts))
+        size += np.bincount(text, minlength=len(texts))
+    return total / size
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, url: str = "url") -> DataFrame:
@@ -97,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
     framed = F.concat(F.lit(OPEN), F.coalesce(url, F.lit("")), F.lit(CLOSE))
     ruled = pages.select(framed.alias("text"), (verdict == "allow").cast("int").alias("allowed")).where("allowed IS NOT NULL")
     aside = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    counts = class_counts(ruled.where(~aside), "text", "allowed", _counted, CELLS).astype(np.float32)
+    counts = sized_counts(ruled.where(~aside), "text", "allowed", _counted, *CELLS).astype(np.float32)
     model = pages.sparkSession.sparkContext.broadcast(counts)
 
     def ratio(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
+OWN = ["evidence", "score", "segments", "n_words", "n_hit", "items", "decoded", "version", "body", "a.b", "row"]
+
 
 def test_every_stage_takes_effect(spark, tmp_path):
     rng = random.Random(8)
@@ -29,3 +33,24 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(got) == {*range(40), 202, 203, 205}
     assert got[7]["text"] == clean[7] and got[7]["n_tokens"] == len(got[7]["ids"]) // 4
     assert len(got[202]["text"].split()) == 61 and len(got[203]["text"].split()) == 71
+
+
+def test_own_columns_and_odd_rows(spark, tmp_path):
+    rows = [(1, "some words of a text", "en"), (2, None, None), (None, "", "de"), (None, None, None), (3, "x " * 400, "en")]
+    docs = spark.createDataFrame([(*r, None, 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.select("*", *[F.concat(F.lit(f"{c} "), F.coalesce("lang", F.lit("-"))).alias(c) for c in OWN])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns == [*docs.columns, "n_tokens", "ids"]
+    got = result.collect()
+    assert sorted(r["doc_id"] or 0 for r in got) == [0, 0, 1, 2, 3]
+    assert all(r[c] == f"{c} {r['lang'] or '-'}" for r in got for c in OWN)
+
+
+def test_empty_tables(spark, tmp_path):
+    for name, schema in {"documents": "doc_id long, text string, lang string, source string, n_chars long",
+                         "labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

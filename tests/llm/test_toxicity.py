@@ -6,7 +6,8 @@ import random
 
 import numpy as np
 
-from sensorframe.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from sensorframe.llm.cells import sized_counts
+from sensorframe.llm.toxicity import _counted, fit_toxicity, maximal_segments, score_toxicity
 
 
 def plain_segments(scores, at=0):
@@ -30,6 +31,29 @@ def test_segments_equal_repeated_search():
         assert np.allclose([x[2] for x in got], [x[2] for x in expected])
 
 
+def test_long_alternating_texts_take_linear_time():
+    scores = np.tile([1.0, -1.001], 200_000)
+    found = maximal_segments(scores)
+    assert len(found) == 200_000 and found[-1] == (399_998, 399_999, found[-1][2])
+    rising = maximal_segments(-scores[::-1][:100_001])
+    assert sum(score for _, _, score in rising) > 0
+
+
+def test_own_columns_stay(spark):
+    model = fit_toxicity(spark.createDataFrame([("fine words", 0), ("grubble snarf", 1)], "text string, toxic int"))
+    rows = spark.createDataFrame([(1, "a b", 7, "x", None)], "id long, text string, evidence int, `a.b` string, row string")
+    got = score_toxicity(rows, model)
+    assert got.columns == ["id", "text", "evidence", "a.b", "row", "score", "predicted", "segments"]
+    assert tuple(got.first())[:5] == (1, "a b", 7, "x", None)
+
+
+def test_tables_grow_with_the_words(spark):
+    rows = spark.createDataFrame([(f"w{i} w{i} common", i % 2) for i in range(500)], "text string, toxic int")
+    counts = sized_counts(rows, "text", "toxic", _counted, 256, 1 << 14)
+    assert 1500 < counts.shape[1] < 1 << 14 and counts.sum() == 1500 and counts.max() >= 250
+    assert sized_counts(rows, "text", "toxic", _counted, 256, 512).shape == (2, 512)
+
+
 def test_held_out_texts(spark):
     rng = random.Random(4)
     plain, bad = [f"word{i}" for i in range(400)], ["grubble", "snarf"]   # invented insults
