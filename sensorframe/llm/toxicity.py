@@ -22,7 +22,8 @@ from sensorframe.llm.tables import corpus_table, free_names
 from sensorframe.llm.words import PUNCTUATION, split_words
 
 # Tokens are hashed into at least and at most so many cells, by how many different ones the training texts hold.
-CELLS = (1 << 20, 1 << 24)
+# The counts of all cells meet on the driver, 64 MB at most.
+CELLS = (1 << 20, 1 << 22)
 # The prior spreads over a vocabulary of this size.
 VOCABULARY = 1 << 20
 PRIOR = 20.0

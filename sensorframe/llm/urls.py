@@ -21,7 +21,7 @@ from sensorframe.llm.words import mix, text_bytes
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 ORDER = 5
 # Contexts are hashed into at least and at most so many cells, by how many different ones the ruled URLs hold.
-CELLS = (1 << 21, 1 << 24)
+CELLS = (1 << 21, 1 << 22)
 STRENGTH = 4.0
 # Characters looked at in one step; each takes about 150 bytes there, however long its URL.
 STEP_CHARS = 500_000
