@@ -29,7 +29,8 @@ def class_counts(rows: DataFrame, text: str, label: str, cells_of: Callable, cel
 
     ``cells_of(texts)`` yields, in one or more steps, the features' cells and the
     number of each one's text. Every task adds up its own rows; the sums meet slice by slice, and the
-    fixed number of cells bounds what reaches the driver.
+    fixed number of cells bounds what reaches the driver. Sums are 32-bit floats:
+    exact to 16 million, to seven digits beyond.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * cells, np.int64)
@@ -45,13 +46,13 @@ def class_counts(rows: DataFrame, text: str, label: str, cells_of: Callable, cel
         total = np.zeros(2 * cells // SLICES, np.int64)
         for part in table["counts"]:
             total += np.frombuffer(part.as_buffer(), np.int64)
-        return pa.table({"slice": table["slice"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        return pa.table({"slice": table["slice"][:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
     sums = rows.select(rows[text].alias("text"), rows[label].alias("label")).mapInArrow(count, "slice int, counts binary") \
         .groupBy("slice").applyInArrow(add, "slice int, counts binary").collect()
-    counts = np.zeros((SLICES, 2 * cells // SLICES), np.int64)
+    counts = np.zeros((SLICES, 2 * cells // SLICES), np.float32)
     for row in sums:
-        counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
+        counts[row["slice"]] = np.frombuffer(row["counts"], np.float32)
     return counts.reshape(2, cells)
 
 

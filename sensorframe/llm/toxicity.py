@@ -22,7 +22,7 @@ from sensorframe.llm.tables import corpus_table, free_names
 from sensorframe.llm.words import PUNCTUATION, split_words
 
 # Tokens are hashed into at least and at most so many cells, by how many different ones the training texts hold.
-# The counts of all cells meet on the driver, 64 MB at most.
+# The counts of all cells meet on the driver, 32 MB at most.
 CELLS = (1 << 20, 1 << 22)
 # The prior spreads over a vocabulary of this size.
 VOCABULARY = 1 << 20
@@ -93,12 +93,16 @@ def token_scores(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, floa
     makes ordinary text sink. The decay is the positive root of
     ``E[exp(decay * score)] = 1`` over clean tokens.
     """
-    toxic_share = (toxic.sum() + 1) / (clean.sum() + toxic.sum() + 2)
+    # Cells without a token all score alike, so one stands for them; it comes last.
+    seen = np.flatnonzero(clean + toxic)
+    clean_seen, toxic_seen = (np.append(counts[seen], 0).astype(np.float64) for counts in (clean, toxic))
+    toxic_share = (toxic_seen.sum() + 1) / (clean_seen.sum() + toxic_seen.sum() + 2)
     prior = np.array([1 - toxic_share, toxic_share]) * PRIOR
     chances = [np.log((counts + own) / (counts.sum() + own * VOCABULARY))
-               for counts, own in zip((clean, toxic), prior, strict=True)]
+               for counts, own in zip((clean_seen, toxic_seen), prior, strict=True)]
     scores = np.round(chances[1] - chances[0] - COST, 4)
-    weight = (clean + 1 / len(clean)) / (clean.sum() + 1)
+    weight = (clean_seen + 1 / len(clean)) / (clean_seen.sum() + 1)
+    weight[-1] *= len(clean) - len(seen)
     low, high = 1e-3, 50.0
     for _ in range(60):
         middle = (low + high) / 2
@@ -106,7 +110,9 @@ def token_scores(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, floa
             high = middle
         else:
             low = middle
-    return scores.astype(np.float32), low, float(max(1e-6, np.sum(weight * (scores > 0))))
+    table = np.full(len(clean), scores[-1], np.float32)
+    table[seen] = scores[:-1]
+    return table, low, float(max(1e-6, np.sum(weight * (scores > 0))))
 
 
 def segments_of(model: ToxicityModel, cells: np.ndarray) -> list[tuple[int, int, float]]:

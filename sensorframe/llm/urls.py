@@ -105,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
     framed = F.concat(F.lit(OPEN), F.coalesce(url, F.lit("")), F.lit(CLOSE))
     ruled = pages.select(framed.alias("text"), (verdict == "allow").cast("int").alias("allowed")).where("allowed IS NOT NULL")
     aside = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    counts = sized_counts(ruled.where(~aside), "text", "allowed", _counted, *CELLS).astype(np.float32)
+    counts = sized_counts(ruled.where(~aside), "text", "allowed", _counted, *CELLS)
     model = pages.sparkSession.sparkContext.broadcast(counts)
 
     def ratio(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
