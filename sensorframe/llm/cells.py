@@ -73,14 +73,13 @@ def sized_counts(rows: DataFrame, text: str, label: str, cells_of: Callable, lea
         cells = min(most, 1 << int(np.ceil(np.log2(4 * features))))
 
 
-def bounded_sample(rows: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
-    """All distinct rows with a key, or about ``most`` of them, taken by the key's hash.
+def training_list(rows: DataFrame, key: str, sent: int = 1_000_000) -> DataFrame:
+    """All distinct rows with a key, to be joined to texts.
 
-    Training lists (ids, labels) so bounded can be sent to every task, and texts stay where they are.
+    Up to ``sent`` of them go to every task, and texts stay where they are; a longer list is joined by a shuffle.
     """
     rows = rows.where(F.col(key).isNotNull()).distinct()
-    share = most / max(most, rows.count())
-    return F.broadcast(rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20))))
+    return F.broadcast(rows) if rows.count() <= sent else rows
 
 
 def logistic_curve(histogram: list[tuple[float, int, int]]) -> tuple[float, float]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sensorframe.llm.cells import STEP_BYTES, bounded_sample, in_steps
+from sensorframe.llm.cells import STEP_BYTES, in_steps, training_list
 from sensorframe.llm.tables import corpus_table, written
 from sensorframe.llm.words import distinct, pieces, release_memory, text_bytes
 
@@ -190,15 +190,14 @@ def _steps(table: pa.Table) -> Iterator[tuple[int, int]]:
 def judge_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.98) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, keep) of documents (doc_id, lang, text).
 
-    The model learns from the documents whose id is in ``trusted_ids`` (doc_id),
-    about a million at most. A language's threshold is the given quantile of all
-    its trusted documents' perplexities, to which a tenth is added; languages
-    without any use that of all. Texts of fewer than four characters have no perplexity and
+    The model learns from all documents whose id is in ``trusted_ids`` (doc_id).
+    A language's threshold is the given quantile of all its trusted documents'
+    perplexities, to which a tenth is added; languages without any use that of all. Texts of fewer than four characters have no perplexity and
     aren't kept. Other columns are ignored.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), "lang", "text")
     known = trusted_ids.select(F.col("doc_id").alias("id"))
-    scored = written(perplexities(rows, rows.join(bounded_sample(known, "id"), "id", "left_semi")), "perplexity")
+    scored = written(perplexities(rows, rows.join(training_list(known, "id"), "id", "left_semi")), "perplexity")
     level = F.percentile_approx("perplexity", quantile, 10_000) * 1.1
     trusted = scored.join(known, "id", "left_semi")
     by_language = trusted.groupBy("lang").agg(level.alias("own"))

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from sensorframe.llm.cells import bounded_sample, in_steps, logistic_curve, sized_counts
+from sensorframe.llm.cells import in_steps, logistic_curve, sized_counts, training_list
 from sensorframe.llm.tables import corpus_table, free_names
 from sensorframe.llm.words import PUNCTUATION, split_words
 
@@ -189,9 +189,9 @@ def held_out(id_column: str | Column, folds: int = 5) -> Column:
 
 
 def training_texts(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
-    """(text, toxic) of the labelled documents outside the held-out part, about a million at most."""
+    """(text, toxic) of the labelled documents outside the held-out part."""
     known = labels.where(~held_out("doc_id", folds) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return documents.join(bounded_sample(known, "doc_id"), "doc_id").select("text", "toxic")
+    return documents.join(training_list(known, "doc_id"), "doc_id").select("text", "toxic")
 
 
 def toxicity_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from sensorframe.llm import quality
 from sensorframe.llm.quality import Known, character_model, characters, judge_quality
 
 
@@ -66,13 +65,15 @@ def test_keeps_plain_text(spark):
     assert judge_quality(empty, empty.select("doc_id")).count() == 0
 
 
-def test_thresholds_use_all_trusted_documents(spark, monkeypatch):
-    """A language keeps its own threshold where the model's sample holds none of its documents."""
-    monkeypatch.setattr(quality, "bounded_sample", lambda rows, key: rows.where(f"{key} < 50"))
+def test_thresholds_use_all_trusted_documents(spark):
+    """However long the list of trusted documents is, the model learns from every one that exists."""
     rng = random.Random(7)
     rows = [(i, "en", " ".join(rng.choices(["calm", "river", "boats", "home"], k=40))) for i in range(50)]
     rows += [(50 + i, "fi", " ".join(rng.choices(["joki", "oli", "tyyni", "veneet"], k=40))) for i in range(5)]
-    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
-    got = judge_quality(documents, documents).collect()
+    alone = [(100 + i, "xx", chr(0x4E00 + i) * 40) for i in range(40)]     # each knows a character of its own
+    documents = spark.createDataFrame(rows + alone, "doc_id long, lang string, text string")
+    got = judge_quality(documents, spark.range(4_000_000).toDF("doc_id")).collect()
     own = {r["lang"]: r["threshold"] for r in got}
-    assert own["fi"] > 2 * own["en"] and all(r["keep"] for r in got if r["lang"] == "fi")
+    assert len(set(own.values())) == 3 and own["fi"] < 2 * own["en"]
+    assert all(r["keep"] for r in got if r["lang"] == "fi")
+    assert max(r["perplexity"] for r in got if r["lang"] == "xx") < 10
