@@ -26,6 +26,9 @@ NUMERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Date and time with a space or T separator and optional seconds.
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
+# Whole numbers that surely fit an int: nearly all codes, read without going through a double.
+PLAIN_CODE_PATTERN = r"^[+-]?[0-9]{1,9}\z"
+
 _INT_MAX = 2147483647
 
 
@@ -45,9 +48,15 @@ def parse_number(c: Column | str) -> Column:
 
 
 def parse_code(c: Column | str) -> Column:
-    """Text to an integer code; ``' 209 '`` is 209, ``'30.0'`` is 30, ``'2O9'`` is NULL."""
-    d = parse_number(c)
-    return F.when((d == F.floor(d)) & (F.abs(d) <= F.lit(_INT_MAX)), d.cast("int"))
+    """Text to an integer code; ``' 209 '`` is 209, ``'30.0'`` is 30, ``'2O9'`` is NULL.
+
+    Spark repeats an expression wherever its column is used, so the number is
+    named once, in a lambda, instead of standing in each comparison.
+    """
+    s = strip_blanks(c)
+    whole = F.transform(F.array(parse_number(c)),
+                        lambda d: F.when((d == F.floor(d)) & (F.abs(d) <= F.lit(_INT_MAX)), d.cast("int")))
+    return F.when(s.rlike(PLAIN_CODE_PATTERN), s.try_cast("int")).otherwise(F.get(whole, F.lit(0)))
 
 
 def parse_timestamp(c: Column | str) -> Column:

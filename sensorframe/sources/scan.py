@@ -46,14 +46,19 @@ def scan_instrument_log(raw: DataFrame) -> DataFrame:
     """Parse the instrument log: time, station, item and status become typed; padding is ignored.
 
     Columns beyond the known log columns pass through after the canonical ones.
+    The parsed fields come out of a one-row ``inline``: Spark moves later filters
+    below a plain projection and would parse every text again for each of them.
     """
     extra = [c for c in raw.columns if c not in _LOG_KNOWN]
-    return raw.select(
-        F.col("record_id"),
+    parsed = F.struct(
         parse_timestamp("measurement_date").alias("ts"),
         parse_code("station_code").alias("station_code"),
         parse_code("item_code").alias("item_code"),
         parse_code("instrument_status").alias("status"),
+    )
+    return raw.select(
+        F.col("record_id"),
+        F.inline(F.array(parsed)),
         F.col("remarks"),
         F.col("received_at"),
         *[F.col(c) for c in extra],
