@@ -177,11 +177,11 @@ def instrument_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive not-normal clock hours per station and item, with their dominant status.
 
     Hours come from the keyed log (status other than 0). Consecutive hours
-    share ``hour index - row number`` within a (station, item); the window
-    runs over distinct clock hours, so each partition is bounded by the
-    calendar, not by how many records a station sends. The dominant status is
-    the most frequent not-normal status of the run's records (lowest code on
-    a tie).
+    share ``hour index - rank of the hour`` within a (station, item); the window
+    runs over the statuses of distinct clock hours, so each partition is bounded
+    by the calendar, not by how many records a station sends. The dominant status
+    is the most frequent not-normal status of the run's records (lowest code on
+    a tie). The log is read once.
     """
     from pyspark.sql import Window
 
@@ -189,23 +189,21 @@ def instrument_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     per_status = keyed.groupBy("station_code", "item_code", "hour_ts", "status").agg(
         F.count(F.lit(1)).alias("n"), F.max("pollutant").alias("pollutant")
     )
-    hours = per_status.groupBy("station_code", "item_code", "hour_ts").agg(F.max("pollutant").alias("pollutant"))
     index = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ'1970-01-01 00:00:00', hour_ts)")
     order = Window.partitionBy("station_code", "item_code").orderBy("hour_ts")
-    islands = hours.withColumn("run", index - F.row_number().over(order))
-    runs = islands.groupBy("station_code", "item_code", "run").agg(
-        F.max("pollutant").alias("pollutant"), F.min("hour_ts").alias("start_hour"),
-        F.max("hour_ts").alias("end_hour"), F.count(F.lit(1)).alias("hours"),
+    by_status = per_status.withColumn("run", index - F.dense_rank().over(order)).groupBy(
+        "station_code", "item_code", "run", "status").agg(
+        F.sum("n").alias("n"), F.max("pollutant").alias("pollutant"),
+        F.min("hour_ts").alias("start_hour"), F.max("hour_ts").alias("end_hour"),
     )
-    tagged = per_status.join(islands.select("station_code", "item_code", "hour_ts", "run"),
-                             ["station_code", "item_code", "hour_ts"])
-    by_status = tagged.groupBy("station_code", "item_code", "run", "status").agg(F.sum("n").alias("n"))
-    dominant = by_status.groupBy("station_code", "item_code", "run").agg(
-        F.sum("n").alias("n_records"),
+    runs = by_status.groupBy("station_code", "item_code", "run").agg(
+        F.max("pollutant").alias("pollutant"), F.min("start_hour").alias("start_hour"),
+        F.max("end_hour").alias("end_hour"), F.sum("n").alias("n_records"),
         F.max_by("status", F.struct(F.col("n"), -F.col("status"))).alias("dominant_status"),
     )
-    return runs.join(dominant, ["station_code", "item_code", "run"]).select(
-        "station_code", "item_code", "pollutant", "start_hour", "end_hour", "hours", "n_records", "dominant_status"
+    return runs.select(
+        "station_code", "item_code", "pollutant", "start_hour", "end_hour",
+        (F.expr("timestampdiff(HOUR, start_hour, end_hour)") + 1).alias("hours"), "n_records", "dominant_status",
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from sensorframe.functions.parsing import DATETIME_PATTERN
 from sensorframe.operators import cleaning, lookups
+from sensorframe.plans import anomaly, inputs
 from sensorframe.sources.scan import scan_instrument_log
 from tests import rows as R
 
@@ -19,3 +20,16 @@ def test_keyed_log_parses_every_text_once(spark):
                          "instrument_status": "0"}])
     keyed = cleaning.clean_instrument_keyed(scan_instrument_log(raw), lookups.names_by_code(R.pollutants(spark)))
     assert plan_of(keyed).count(DATETIME_PATTERN) == 1
+
+
+def test_fault_episodes_read_the_log_once(spark, tmp_path):
+    hours = [("10", 9), ("10", 9), ("11", 1), ("11", 9), ("13", 2), ("14", 0)]
+    log = R.log(spark, [{"record_id": i, "measurement_date": f"2023-01-01 {h}:0{i}:00", "station_code": "209",
+                         "item_code": "10", "instrument_status": str(s)} for i, (h, s) in enumerate(hours)])
+    R.write_tables(spark, str(tmp_path), log_df=log, pollutants_df=R.pollutants(spark))
+    episodes = anomaly.instrument_fault_episodes(spark, str(tmp_path))
+    keyed = inputs.Inputs(spark, str(tmp_path)).keyed_log
+    assert plan_of(episodes).count(DATETIME_PATTERN) == plan_of(keyed).count(DATETIME_PATTERN)
+    got = sorted((r["start_hour"].hour, r["end_hour"].hour, r["hours"], r["n_records"], r["dominant_status"])
+                 for r in episodes.collect())
+    assert got == [(10, 11, 2, 4, 9), (13, 13, 1, 1, 2)]
