@@ -31,7 +31,12 @@ def dedup_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def dedup_records_clustered(df: DataFrame, keys: list[str]) -> DataFrame:
+def clustered(df: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
+    """Rows hash-partitioned on ``keys``, over ``tasks`` partitions or as many as Spark chooses."""
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
+def dedup_records_clustered(df: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
     """Keep one row per ``record_id``, with the rows hash-partitioned on ``keys``.
 
     Copies share every value, so deduplicating on ``keys`` plus ``record_id``
@@ -39,7 +44,7 @@ def dedup_records_clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     partitioning on ``keys``, and so does a following join or aggregate on
     them. Each side of a join then crosses the network once instead of twice.
     """
-    return df.repartition(*keys).dropDuplicates([*keys, "record_id"])
+    return clustered(df, keys, tasks).dropDuplicates([*keys, "record_id"])
 
 
 def clean_projection(scanned: DataFrame, required: list[str], cols: list[str]) -> DataFrame:
@@ -89,7 +94,8 @@ def normal_log_rows(scanned: DataFrame, cluster_on: list[str] | None = None) ->
     return deduped.drop("record_id")
 
 
-def normal_pollutant_rows(scanned: DataFrame, codes: DataFrame, cluster_on: list[str], *more: str) -> DataFrame:
+def normal_pollutant_rows(scanned: DataFrame, codes: DataFrame, cluster_on: list[str], *more: str,
+                          tasks: int | None = None) -> DataFrame:
     """Normal log rows of the pollutants in ``codes``, as ``(station_code, ts, pollutant)`` and the columns in ``more``.
 
     The broadcast code lookup runs before deduplication, so only rows of the
@@ -103,12 +109,12 @@ def normal_pollutant_rows(scanned: DataFrame, codes: DataFrame, cluster_on: list
         & (F.col("status") == 0)
     ).select("record_id", "station_code", "ts", "item_code", *more)
     labelled = ok.join(F.broadcast(codes), "item_code").drop("item_code")
-    return labelled.repartition(*cluster_on).dropDuplicates([*cluster_on, "pollutant", "record_id"]).drop("record_id")
+    return clustered(labelled, cluster_on, tasks).dropDuplicates([*cluster_on, "pollutant", "record_id"]).drop("record_id")
 
 
-def readings_clustered(scanned: DataFrame, keys: list[str]) -> DataFrame:
+def readings_clustered(scanned: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
     """Clean readings hash-partitioned on ``keys``; the same rows as :func:`clean_readings`."""
-    return dedup_records_clustered(drop_incomplete(scanned, ["ts", "station_code"]), keys)
+    return dedup_records_clustered(drop_incomplete(scanned, ["ts", "station_code"]), keys, tasks)
 
 
 def keep_first_per_key(valid: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from sensorframe.sources.tables import (
     INSTRUMENT_LOG,
     POLLUTANTS,
     READINGS,
+    files_state,
     read_table,
 )
 
@@ -113,10 +114,17 @@ class Inputs:
     # the join key, so each crosses the network once.
     JOIN_KEY = ["station_code", "ts"]
 
+    @cached_property
+    def join_tasks(self) -> int | None:
+        """One task for every 4 MB of files: more data makes more tasks, not larger ones."""
+        size = sum(length for table in (READINGS, INSTRUMENT_LOG)
+                   for _, length, _ in files_state(self.spark, self.data_dir, table))
+        return 1 + size // 4_000_000
+
     def valid(self, names: list[str] | None = None) -> DataFrame:
         """Valid readings of the named pollutants (all six by default)."""
-        readings = cleaning.readings_clustered(self.readings, self.JOIN_KEY)
-        normal = cleaning.normal_pollutant_rows(self.log, self.reading_codes(names), self.JOIN_KEY)
+        readings = cleaning.readings_clustered(self.readings, self.JOIN_KEY, self.join_tasks)
+        normal = cleaning.normal_pollutant_rows(self.log, self.reading_codes(names), self.JOIN_KEY, tasks=self.join_tasks)
         return valid_from_labelled(readings, normal)
 
     @cached_property
@@ -126,8 +134,9 @@ class Inputs:
     @cached_property
     def valid_with_arrival(self) -> DataFrame:
         """Valid readings of all six pollutants with the time at which they were known to be valid."""
-        readings = cleaning.readings_clustered(self.readings, self.JOIN_KEY)
-        normal = cleaning.normal_pollutant_rows(self.log, self.reading_codes(), self.JOIN_KEY, "received_at")
+        readings = cleaning.readings_clustered(self.readings, self.JOIN_KEY, self.join_tasks)
+        normal = cleaning.normal_pollutant_rows(self.log, self.reading_codes(), self.JOIN_KEY, "received_at",
+                                                tasks=self.join_tasks)
         return valid_with_arrival(readings, normal.select("station_code", "ts", "pollutant", "received_at"))
 
     @cached_property
@@ -146,6 +155,8 @@ class ExportInputs(Inputs):
         super().__init__(spark, "")
         self.paths = readings, instrument_log, pollutants
 
+    join_tasks = None        # as many as Spark chooses
+
     @cached_property
     def raw_readings(self) -> DataFrame:
         return exports.read_readings(self.spark, self.paths[0])

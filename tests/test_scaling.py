@@ -33,3 +33,9 @@ def test_fault_episodes_read_the_log_once(spark, tmp_path):
     got = sorted((r["start_hour"].hour, r["end_hour"].hour, r["hours"], r["n_records"], r["dominant_status"])
                  for r in episodes.collect())
     assert got == [(10, 11, 2, 4, 9), (13, 13, 1, 1, 2)]
+
+
+def test_valid_readings_get_more_tasks_with_more_data(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(inputs, "files_state", lambda *_: (("file", 50_000_000, 0),))
+    plan = plan_of(inputs.Inputs(spark, sf0001).valid())
+    assert plan.count("RepartitionByExpression [station_code") == 2 and plan.count(", 26") >= 2
