@@ -40,7 +40,15 @@ class Inputs:
 
     @cached_property
     def raw_log(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, INSTRUMENT_LOG)
+        """The raw log; when it lies in few large files, dealt out so that all cores share the parsing.
+
+        A file may be a single row group, which one task must read.
+        """
+        raw = read_table(self.spark, self.data_dir, INSTRUMENT_LOG)
+        files = files_state(self.spark, self.data_dir, INSTRUMENT_LOG)
+        tasks = 1 + sum(length for _, length, _ in files) // 4_000_000
+        few = len(files) < min(tasks, self.spark.sparkContext.defaultParallelism)
+        return raw.repartition(tasks, "record_id") if few else raw
 
     @cached_property
     def pollutants(self) -> DataFrame:

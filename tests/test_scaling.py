@@ -39,3 +39,10 @@ def test_valid_readings_get_more_tasks_with_more_data(spark, sf0001, monkeypatch
     monkeypatch.setattr(inputs, "files_state", lambda *_: (("file", 50_000_000, 0),))
     plan = plan_of(inputs.Inputs(spark, sf0001).valid())
     assert plan.count("RepartitionByExpression [station_code") == 2 and plan.count(", 26") >= 2
+
+
+def test_a_log_in_one_large_file_is_parsed_by_many_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(inputs, "files_state", lambda *_: (("file", 50_000_000, 0),))
+    assert inputs.Inputs(spark, sf0001).log.rdd.getNumPartitions() == 13
+    monkeypatch.setattr(inputs, "files_state", lambda *_: (("file", 1_000_000, 0),) * 50)
+    assert "Repartition" not in plan_of(inputs.Inputs(spark, sf0001).log)
