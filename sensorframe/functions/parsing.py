@@ -50,13 +50,13 @@ def parse_number(c: Column | str) -> Column:
 def parse_code(c: Column | str) -> Column:
     """Text to an integer code; ``' 209 '`` is 209, ``'30.0'`` is 30, ``'2O9'`` is NULL.
 
-    Spark repeats an expression wherever its column is used, so the number is
-    named once, in a lambda, instead of standing in each comparison.
+    Only plain columns are used: Spark generates no code for a step that
+    contains a lambda, which doubles the time of reading a log.
     """
     s = strip_blanks(c)
-    whole = F.transform(F.array(parse_number(c)),
-                        lambda d: F.when((d == F.floor(d)) & (F.abs(d) <= F.lit(_INT_MAX)), d.cast("int")))
-    return F.when(s.rlike(PLAIN_CODE_PATTERN), s.try_cast("int")).otherwise(F.get(whole, F.lit(0)))
+    number = s.try_cast("double")
+    whole = s.rlike(NUMERAL_PATTERN) & (number == F.floor(number)) & (F.abs(number) <= F.lit(_INT_MAX))
+    return F.when(s.rlike(PLAIN_CODE_PATTERN), s.try_cast("int")).when(whole, number.cast("int"))
 
 
 def parse_timestamp(c: Column | str) -> Column:

@@ -22,6 +22,11 @@ def test_keyed_log_parses_every_text_once(spark):
     assert plan_of(keyed).count(DATETIME_PATTERN) == 1
 
 
+def test_codes_are_read_without_lambdas(spark):
+    """A step with a lambda runs without generated code, at half the speed."""
+    assert "lambda" not in plan_of(scan_instrument_log(R.log(spark, []))).lower()
+
+
 def test_fault_episodes_read_the_log_once(spark, tmp_path):
     hours = [("10", 9), ("10", 9), ("11", 1), ("11", 9), ("13", 2), ("14", 0)]
     log = R.log(spark, [{"record_id": i, "measurement_date": f"2023-01-01 {h}:0{i}:00", "station_code": "209",
