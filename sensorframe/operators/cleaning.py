@@ -47,16 +47,19 @@ def dedup_records_clustered(df: DataFrame, keys: list[str], tasks: int | None =
     return clustered(df, keys, tasks).dropDuplicates([*keys, "record_id"])
 
 
-def clean_projection(scanned: DataFrame, required: list[str], cols: list[str]) -> DataFrame:
+def clean_projection(scanned: DataFrame, required: list[str], cols: list[str], cluster_on: list[str] | None = None,
+                     tasks: int | None = None) -> DataFrame:
     """Clean rows restricted to ``record_id`` and ``cols``, without reading other columns.
 
     Rows sharing a ``record_id`` are copies, so deduplicating the projection
     keeps exactly one row per surviving record - the same rows as cleaning the
     full table and then selecting - while long text columns are neither read
-    nor shuffled.
+    nor shuffled. With ``cluster_on``, columns among ``cols``, the result is
+    hash-partitioned on them.
     """
     keep = ["record_id"] + [c for c in cols if c != "record_id"]
-    return drop_incomplete(scanned, required).select(*keep).dropDuplicates()
+    rows = drop_incomplete(scanned, required).select(*keep)
+    return (clustered(rows, cluster_on, tasks) if cluster_on else rows).dropDuplicates()
 
 
 def clean_readings(scanned: DataFrame) -> DataFrame:
@@ -129,14 +132,16 @@ def keep_first_per_key(valid: DataFrame) -> DataFrame:
     )
 
 
-def clean_instrument_keyed(scanned: DataFrame, names: DataFrame) -> DataFrame:
+def clean_instrument_keyed(scanned: DataFrame, names: DataFrame, cluster_on: list[str] | None = None,
+                           tasks: int | None = None) -> DataFrame:
     """The keyed log: first record per key on the unfloored time, labelled with its pollutant.
 
     ``names`` is :func:`sensorframe.operators.lookups.names_by_code` of the
-    dimension; an unknown code keeps its row with a NULL pollutant.
+    dimension; an unknown code keeps its row with a NULL pollutant. With
+    ``cluster_on``, columns of the key, the result is hash-partitioned on them.
     """
     valid = drop_incomplete(scanned, ["ts", "station_code", "item_code", "status"])
-    kept = keep_first_per_key(valid)
+    kept = keep_first_per_key(clustered(valid, cluster_on, tasks) if cluster_on else valid)
     labelled = kept.join(F.broadcast(names), "item_code", "left")
     return labelled.select(
         "ts", "station_code", "item_code", "record_id", "status", "pollutant",

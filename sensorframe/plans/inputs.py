@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorframe.operators import cleaning, lookups
 from sensorframe.operators.valid import band_labels, valid_from_labelled, valid_with_arrival
@@ -147,6 +148,18 @@ class Inputs:
                                                 tasks=self.join_tasks)
         return valid_with_arrival(readings, normal.select("station_code", "ts", "pollutant", "received_at"))
 
+    # Readings and statuses of one station and time lie in the same task, so that they meet without another shuffle.
+    def readings_by_time(self, cols: list[str]) -> DataFrame:
+        """The rows of :meth:`readings_of`, hash-partitioned on station and time."""
+        # With this filter every use has the same plan, so that Spark reads and shuffles the readings once for all of them.
+        placed = self.readings.where(F.col("ts").isNotNull() & F.col("station_code").isNotNull())
+        return cleaning.clean_projection(placed, self.JOIN_KEY, [*self.JOIN_KEY, *cols], self.JOIN_KEY, self.join_tasks)
+
+    @cached_property
+    def keyed_log_by_time(self) -> DataFrame:
+        """The rows of :attr:`keyed_log`, hash-partitioned on station and time."""
+        return cleaning.clean_instrument_keyed(self.log, lookups.names_by_code(self.pollutants), self.JOIN_KEY, self.join_tasks)
+
     @cached_property
     def band_labels(self) -> DataFrame:
         return band_labels(self.valid_long, self.thresholds)

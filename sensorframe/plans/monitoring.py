@@ -41,22 +41,27 @@ def next_day_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stepped_values(inputs: Inputs) -> DataFrame:
-    readings = inputs.readings_of(["station_code", "ts", *POLLUTANT_COLUMNS])
-    return value_faults.with_step(value_faults.values_with_status(readings, inputs.keyed_log, inputs.reading_codes()))
+    readings = inputs.readings_by_time(POLLUTANT_COLUMNS)
+    values = value_faults.values_with_status(readings, inputs.keyed_log_by_time, inputs.reading_codes())
+    return value_faults.with_step(values, value_faults.usual_values(readings))
 
 
 def unlogged_reading_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value without an instrument record, with a score of how likely it is abnormal data."""
     inputs = Inputs(spark, data_dir)
     values = checkpointed(_stepped_values(inputs))
-    scores = value_faults.fault_scores(values, inputs.reading_codes())
+    scores = value_faults.fault_scores(value_faults.counts_by_step(values), inputs.reading_codes())
     return values.where("status IS NULL").join(F.broadcast(scores), ["pollutant", "step"]) \
         .select("record_id", "pollutant", "station_code", "ts", "value", "score")
 
 
 def reading_fault_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pollutant how well held-back values of known status are told apart by scores learned from the others."""
+    """Per pollutant how well held-back values of known status are told apart by scores learned from the others.
+
+    Learning and judging need only the counts of each part, at most 26 rows per pollutant; these are kept, not the values.
+    """
     inputs = Inputs(spark, data_dir)
-    parts = holdout_split(checkpointed(_stepped_values(inputs).where("status IN (0, 9)")), ["record_id", "pollutant"])
-    scores = value_faults.fault_scores(parts.where("part = 'train'"), inputs.reading_codes())
-    return value_faults.ordered_pairs(parts.where("part = 'test'").join(F.broadcast(scores), ["pollutant", "step"]))
+    parts = holdout_split(_stepped_values(inputs).where("status IN (0, 9)"), ["record_id", "pollutant"])
+    counts = checkpointed(value_faults.counts_by_step(parts, "part").repartition(1))
+    scores = value_faults.fault_scores(counts.where("part = 'train'"), inputs.reading_codes())
+    return value_faults.ordered_pairs(counts.where("part = 'test'").join(F.broadcast(scores), ["pollutant", "step"]))

@@ -22,13 +22,15 @@ def scan_readings(raw: DataFrame) -> DataFrame:
     """Parse the reading export: ``ts``, ``station_code`` and the six values become typed.
 
     Columns beyond the known export columns pass through unchanged after the
-    canonical ones, so they still take part in full-row comparisons.
+    canonical ones, so they still take part in full-row comparisons. Time and
+    station, on which rows are filtered, come out of a one-row ``inline`` (see
+    :func:`scan_instrument_log`).
     """
     extra = [c for c in raw.columns if c not in _READING_KNOWN]
+    place = F.struct(parse_timestamp("measurement_date").alias("ts"), parse_code("station_code").alias("station_code"))
     return raw.select(
         F.col("record_id"),
-        parse_timestamp("measurement_date").alias("ts"),
-        parse_code("station_code").alias("station_code"),
+        F.inline(F.array(place)),
         F.col("address"),
         F.col("latitude"),
         F.col("longitude"),

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from sensorframe.functions.parsing import DATETIME_PATTERN
 from sensorframe.operators import cleaning, lookups
-from sensorframe.plans import anomaly, inputs
-from sensorframe.sources.scan import scan_instrument_log
+from sensorframe.plans import anomaly, inputs, monitoring
+from sensorframe.sources.scan import scan_instrument_log, scan_readings
 from tests import rows as R
 
 D = "2023-01-01 10:00:00"
@@ -22,6 +22,23 @@ def test_keyed_log_parses_every_text_once(spark):
     assert plan_of(keyed).count(DATETIME_PATTERN) == 1
 
 
+def test_fault_score_quality_reads_each_table_once(spark, sf0001, monkeypatch):
+    """The values' medians come from readings already shuffled, and only counts are kept."""
+    kept = []
+    monkeypatch.setattr(monitoring, "checkpointed", lambda df: kept.append(df) or df)
+    monitoring.reading_fault_score_quality(spark, sf0001)
+    (counts,) = kept
+    assert set(counts.columns) == {"pollutant", "step", "part", "bad", "good"}
+    counts.collect()
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("instrument_log.parquet") == plan.count("ReusedExchange") == 1
+
+
+def test_readings_parse_the_time_once(spark):
+    raw = R.readings(spark, [{"record_id": 1, "measurement_date": D, "station_code": "209"}])
+    assert plan_of(cleaning.clean_readings(scan_readings(raw))).count(DATETIME_PATTERN) == 1
+
+
 def test_codes_are_read_without_lambdas(spark):
     """A step with a lambda runs without generated code, at half the speed."""
     assert "lambda" not in plan_of(scan_instrument_log(R.log(spark, []))).lower()
