@@ -50,6 +50,12 @@ def test_forest_laws_on_planted_fault(spark):
     assert all(preds[(h, d, 1)] == 0 for h in range(24) if h != 3 for d in range(7))
 
 
+def test_cells_are_sorted_whatever_the_order_of_rows(spark):
+    rows = spark.range(3000).selectExpr("int(id % 24) hour", "int(id % 7) day_of_week", "int(id % 12 + 1) month", "int(id % 5) status")
+    cells = [tuple(r) for r in classify.counted_cells(rows.repartition(5).orderBy(F.rand(3))).collect()]
+    assert cells == sorted(cells) and sum(c[-1] for c in cells) == 3000
+
+
 def test_anomaly_outputs_follow_the_scores(spark, sf0001):
     settings = ForestSettings(num_trees=10, max_depth=8)
     scores = anomaly.anomaly_horizon_scores(spark, sf0001, settings)

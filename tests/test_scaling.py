@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from sensorframe.functions.parsing import DATETIME_PATTERN
-from sensorframe.operators import cleaning, lookups
+from sensorframe.operators import classify, cleaning, lookups
 from sensorframe.plans import anomaly, inputs, monitoring
 from sensorframe.sources.scan import scan_instrument_log, scan_readings
 from tests import rows as R
@@ -34,6 +34,11 @@ def test_fault_score_quality_reads_each_table_once(spark, sf0001, monkeypatch):
     assert plan.count("instrument_log.parquet") == plan.count("ReusedExchange") == 1
 
 
+def test_metrics_do_not_read_the_log_again(spark, sf0001):
+    settings = classify.ForestSettings(num_trees=2, max_depth=3)
+    assert "measurement_date" not in plan_of(anomaly.status_classifier_metrics(spark, sf0001, settings))
+
+
 def test_readings_parse_the_time_once(spark):
     raw = R.readings(spark, [{"record_id": 1, "measurement_date": D, "station_code": "209"}])
     assert plan_of(cleaning.clean_readings(scan_readings(raw))).count(DATETIME_PATTERN) == 1
