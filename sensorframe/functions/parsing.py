@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 # Decimal or exponent numeral, optionally signed: 5, -1, 0.008, .5, 1e3, 2.5E-4.
 # The patterns end in \z, not $: in Java regular expressions $ also matches
-# before a final line break, which would let "5\n" through.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+# before a final line break, which would let "5\n" through. Outer blanks are part
+# of the patterns, because casts skip them and trimming takes longer than matching.
+NUMERAL_PATTERN = r"^[ \t]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 # Date and time with a space or T separator and optional seconds.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
+DATETIME_PATTERN = r"^[ \t]*[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?[ \t]*\z"
 
 # Whole numbers that surely fit an int: nearly all codes, read without going through a double.
-PLAIN_CODE_PATTERN = r"^[+-]?[0-9]{1,9}\z"
+PLAIN_CODE_PATTERN = r"^[ \t]*[+-]?[0-9]{1,9}[ \t]*\z"
 
 _INT_MAX = 2147483647
 
@@ -43,7 +44,7 @@ def strip_blanks(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Text to double; junk tokens, NaN and empty text become NULL."""
-    s = strip_blanks(c)
+    s = _col(c)
     return F.when(s.rlike(NUMERAL_PATTERN), s.try_cast("double"))
 
 
@@ -53,7 +54,7 @@ def parse_code(c: Column | str) -> Column:
     Only plain columns are used: Spark generates no code for a step that
     contains a lambda, which doubles the time of reading a log.
     """
-    s = strip_blanks(c)
+    s = _col(c)
     number = s.try_cast("double")
     whole = s.rlike(NUMERAL_PATTERN) & (number == F.floor(number)) & (F.abs(number) <= F.lit(_INT_MAX))
     return F.when(s.rlike(PLAIN_CODE_PATTERN), s.try_cast("int")).when(whole, number.cast("int"))
@@ -61,5 +62,5 @@ def parse_code(c: Column | str) -> Column:
 
 def parse_timestamp(c: Column | str) -> Column:
     """Text to ``timestamp_ntz``; other layouts and impossible dates become NULL."""
-    s = strip_blanks(c)
+    s = _col(c)
     return F.when(s.rlike(DATETIME_PATTERN), s.try_cast("timestamp_ntz"))

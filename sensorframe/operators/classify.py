@@ -34,9 +34,9 @@ def holdout_split(df: DataFrame, keys: list[str], fraction: float = TEST_FRACTIO
     ``fraction`` up to sampling noise.
     """
     text = F.concat_ws("|", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys])
-    bucket = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
-    threshold = int(fraction * 2**32)
-    return df.withColumn("part", F.when(bucket < F.lit(threshold), F.lit("test")).otherwise(F.lit("train")))
+    # Hexadecimal digits sort like the number they stand for, so the hash needs no conversion.
+    threshold = F.lit(f"{int(fraction * 2**32):08x}")
+    return df.withColumn("part", F.when(F.md5(text) < threshold, F.lit("test")).otherwise(F.lit("train")))
 
 
 def class_weights(labelled: DataFrame, label: str = "status") -> DataFrame:

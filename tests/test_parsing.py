@@ -36,6 +36,13 @@ def test_timestamps(spark):
     ]
 
 
+def test_only_outer_spaces_and_tabs_are_skipped(spark):
+    for parse, text in ((parse_number, "2.5"), (parse_code, "30.0"), (parse_code, "209"), (parse_timestamp, "2023-01-01 10:15")):
+        padded = [" \t " + text + "\t \t", text + "\x0b", "\r" + text, "\u00a0" + text, text + "\x00", text[0] + " " + text[1:]]
+        plain, *found = _one(spark, parse, [text, *padded])
+        assert plain is not None and found == [plain, None, None, None, None, None]
+
+
 def test_hours_ignore_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:

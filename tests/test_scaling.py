@@ -49,6 +49,12 @@ def test_codes_are_read_without_lambdas(spark):
     assert "lambda" not in plan_of(scan_instrument_log(R.log(spark, []))).lower()
 
 
+def test_texts_are_parsed_without_trimming_them_first(spark):
+    """Trimming takes longer than matching a text with its outer blanks."""
+    for scanned in (scan_instrument_log(R.log(spark, [])), scan_readings(R.readings(spark, []))):
+        assert "trim(" not in plan_of(scanned)
+
+
 def test_fault_episodes_read_the_log_once(spark, tmp_path):
     hours = [("10", 9), ("10", 9), ("11", 1), ("11", 9), ("13", 2), ("14", 0)]
     log = R.log(spark, [{"record_id": i, "measurement_date": f"2023-01-01 {h}:0{i}:00", "station_code": "209",
