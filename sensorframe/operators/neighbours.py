@@ -73,12 +73,16 @@ def levels_beside_neighbours(hourly: DataFrame, neighbours: DataFrame) -> DataFr
     ``hourly`` is :func:`sensorframe.operators.stats.hourly_station_means`. The
     neighbours' level of an hour is the median of their means. Own and neighbouring
     means of an hour meet in one aggregate, so no station's history is joined with another's.
+    Each neighbour of a station has a column of its own there: collecting lists would sort all rows.
     """
     keys = ["pollutant", "station_code", "hour_ts"]
-    own = hourly.select(*keys, F.col("mean").alias("own"), F.lit(None).cast("double").alias("other"))
-    others = hourly.withColumnRenamed("station_code", "neighbour").join(neighbours, "neighbour") \
-        .select(*keys, F.lit(None).cast("double").alias("own"), F.col("mean").alias("other"))
-    hours = own.unionByName(others).groupBy(*keys).agg(F.max("own").alias("own"), F.sort_array(F.collect_list("other")).alias("others"))
+    placed = neighbours.withColumn("place", F.row_number().over(Window.partitionBy("station_code").orderBy("neighbour")))
+    places = range(1, (placed.agg(F.max("place")).first()[0] or 1) + 1)
+    own = hourly.select(*keys, F.lit(0).alias("place"), "mean")
+    others = hourly.withColumnRenamed("station_code", "neighbour").join(placed, "neighbour").select(*keys, "place", "mean")
+    mean_at = lambda place: F.max(F.when(F.col("place") == place, F.col("mean")))
+    hours = own.unionByName(others).groupBy(*keys).agg(mean_at(0).alias("own"), *[mean_at(p).alias(f"other{p}") for p in places]) \
+        .withColumn("others", F.sort_array(F.array_compact(F.array(*[f"other{p}" for p in places]))))
     middle = (F.get("others", F.floor((F.size("others") - 1) / 2).cast("int")) + F.get("others", F.floor(F.size("others") / 2).cast("int"))) / 2
     kept = hours.where(F.col("own").isNotNull() & (F.size("others") > 0)).withColumn("reference", middle)
     month = F.make_date(F.year("hour_ts"), F.month("hour_ts"), F.lit(1)).alias("month")

@@ -64,6 +64,14 @@ def test_reference_is_the_median_of_neighbours_that_report(spark):
     assert [tuple(r) for r in found] == [("CO", 1, dt.date(2023, 3, 1), 2, 7.0, (1.5 + 4.0) / 2)]
 
 
+def test_levels_of_neighbours_are_not_collected_in_lists(spark):
+    """Spark sorts the rows of an aggregate that collects lists for many keys."""
+    hourly = spark.createDataFrame([], "pollutant string, station_code int, hour_ts timestamp_ntz, mean double")
+    near = spark.createDataFrame([(1, 2), (1, 3)], "station_code int, neighbour int")
+    plan = levels_beside_neighbours(hourly, near)._jdf.queryExecution().analyzed().toString()
+    assert "collect_list" not in plan
+
+
 def test_full_years_give_36_pairs(spark):
     """One station repeats its year, one falls by two a year with a gap."""
     months = [(y, m) for y in (2021, 2022, 2023) for m in range(1, 13)]
